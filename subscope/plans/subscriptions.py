@@ -109,28 +109,34 @@ def counts_by_levels(
     return out
 
 
-_COUNT_FLAGS = {
-    "closing_active": (F.col("closing_active_ind") == 1) & (F.col("report_date") == F.col("month_end")),
-    "gross_adds": F.col("gross_add_ind") == 1,
-    "churned": F.col("churn_ind") == 1,
-    "trial_eligible": F.col("free_trial_eligible_from_today_ind") == 1,
-    "trial_converted": F.col("free_trial_converted_today_ind") == 1,
-}
+COUNT_NAMES = ["closing_active", "gross_adds", "churned", "trial_eligible", "trial_converted"]
+
+
+def _count_flags() -> dict[str, Column]:
+    """Row conditions behind each distinct-user count."""
+    return {
+        "closing_active": (F.col("closing_active_ind") == 1)
+        & (F.col("report_date") == F.col("month_end")),
+        "gross_adds": F.col("gross_add_ind") == 1,
+        "churned": F.col("churn_ind") == 1,
+        "trial_eligible": F.col("free_trial_eligible_from_today_ind") == 1,
+        "trial_converted": F.col("free_trial_converted_today_ind") == 1,
+    }
 
 
 def subscription_counts(subs: DataFrame, profiles: DataFrame) -> DataFrame:
     rows = labelled_days(subs).withColumn("month_end", month_end(F.col("report_date")))
     keys = ["month_end", "provider", "paid_or_free", "plan", "user_id"]
     per_user = rows.groupBy(*keys).agg(
-        *[F.max(F.when(c, 1).otherwise(0)).alias(n) for n, c in _COUNT_FLAGS.items()]
+        *[F.max(F.when(c, 1).otherwise(0)).alias(n) for n, c in _count_flags().items()]
     )
     per_user = with_segment(per_user, profiles)
     return counts_by_levels(
         per_user,
         ["month_end", "provider", "paid_or_free"],
         ("segment", "plan"),
-        {n: F.sum(n).cast("long") for n in _COUNT_FLAGS},
-        reduce={n: F.max(n) for n in _COUNT_FLAGS},
+        {n: F.sum(n).cast("long") for n in COUNT_NAMES},
+        reduce={n: F.max(n) for n in COUNT_NAMES},
     )
 
 
@@ -203,7 +209,7 @@ def subscription_scorecard(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     counts = subscription_counts(t.subscription_days, t.viewer_profiles)
     keys = ["month_end", "segment", "plan"]
-    summed = counts.groupBy(*keys).agg(*[F.sum(n).cast("long").alias(n) for n in _COUNT_FLAGS])
+    summed = counts.groupBy(*keys).agg(*[F.sum(n).cast("long").alias(n) for n in COUNT_NAMES])
     cons = consumption(t.subscription_days, t.viewing_days, t.viewer_profiles).select(
         *keys, "eligible_subs", "viewing_subs", "hours", "hours_per_viewing_sub"
     )

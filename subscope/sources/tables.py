@@ -260,3 +260,19 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def read_table_stream(
+    spark: SparkSession, folder: str, name: str, glob: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Read table ``name`` as a stream of Parquet files under ``folder``.
+
+    ``glob`` selects the files (default: the table's own file name, as in the
+    folders this library reads); every file is processed once per checkpoint.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option(
+        "pathGlobFilter", glob or f"{name}.parquet"
+    )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
