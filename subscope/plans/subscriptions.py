@@ -254,7 +254,10 @@ def roll_to_pay_conversion(spark: SparkSession, base: str) -> DataFrame:
         .select(
             "elig_month_end",
             "user_id",
-            *[(F.col("months_to_pay") == k).cast("int").alias(f"conv_{k}") for k in (0, 1, 2)],
+            *[
+                F.coalesce((F.col("months_to_pay") == k).cast("int"), F.lit(0)).alias(f"conv_{k}")
+                for k in (0, 1, 2)
+            ],
             (F.col("conv_month_end").isNull() & F.col("_active").isNotNull())
             .cast("int")
             .alias("grace"),
