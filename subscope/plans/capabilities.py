@@ -84,3 +84,17 @@ def merge_intervals(grants: DataFrame) -> DataFrame:
 def capability_intervals_merged(spark: SparkSession, base: str) -> DataFrame:
     """Maximal continuous entitlement spans per user."""
     return merge_intervals(Tables(spark, base).capability_grants)
+
+
+def upsert_grants_load(spark: SparkSession, table_path: str, load: DataFrame) -> int:
+    """Upsert one daily load of grants into the current table kept at
+    ``table_path`` as numbered snapshots; returns the snapshot written."""
+    from subscope.operators.sinks import VersionedTable
+
+    return VersionedTable(spark, table_path).upsert(lambda current: merge_grants(current, load))
+
+
+def read_grants_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    from subscope.operators.sinks import VersionedTable
+
+    return VersionedTable(spark, table_path).read()

@@ -393,3 +393,22 @@ def merged_subscription_days(subs: DataFrame) -> DataFrame:
 def subscription_days_merge_late_loads(spark: SparkSession, base: str) -> DataFrame:
     """Final state of the report-date-partitioned fact after all loads."""
     return merged_subscription_days(Tables(spark, base).subscription_days)
+
+
+def merge_subscription_load(spark: SparkSession, table_path: str, load: DataFrame) -> None:
+    """Merge one load of ``subscription_days`` into the report-date-partitioned
+    fact at ``table_path``.  Only the report dates present in the load are
+    rewritten, so a late load touches just its own partitions, and merging a
+    load twice changes nothing (the earliest load of each row is kept)."""
+    from subscope.operators.sinks import keep_earliest, merge_into_partitions
+
+    rows = merged_subscription_days(load)
+    rule = keep_earliest(["subscription_id", "report_date"], "load_date")
+
+    def merge(df: DataFrame) -> DataFrame:
+        out = rule(df)
+        return out.withColumn(
+            "late", F.datediff(F.col("load_date"), F.col("report_date")) > 1
+        ).select(*rows.columns)
+
+    merge_into_partitions(spark, table_path, rows, "report_date", merge)
