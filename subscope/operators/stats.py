@@ -29,6 +29,14 @@ from pyspark.sql import functions as F
 from subscope.session import checkpoint_root
 
 DEFAULT_ACCURACY = 10000
+# Largest group whose values one task may hold for Spark's own exact median.
+IN_TASK_LIMIT = 2_000_000
+
+
+def largest_group(vals: DataFrame, group_cols: list[str]) -> int:
+    """Row count of the largest group (a single number to the driver)."""
+    top = vals.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
 
 
 def exact_median(
@@ -37,15 +45,33 @@ def exact_median(
     value_col: str,
     out_col: str = "median",
     accuracy: int = DEFAULT_ACCURACY,
+    in_task_limit: int = IN_TASK_LIMIT,
 ) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values
     for an even count; nulls ignored).  Returns ``group_cols + [out_col]`` for
-    groups with at least one non-null value."""
-    checkpoint_root(df.sparkSession)
-    eps = 2.0 / accuracy
+    groups with at least one non-null value.
+
+    Groups are measured first: when every group has at most
+    ``in_task_limit`` values, Spark's exact ``median`` aggregate is used (one
+    pass); otherwise the distributed bracket method below."""
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull()
     )
+    if largest_group(vals, group_cols) <= in_task_limit:
+        return vals.groupBy(*group_cols).agg(F.median("_v").cast("double").alias(out_col))
+    return bracket_median(vals, group_cols, out_col, accuracy)
+
+
+def bracket_median(
+    vals: DataFrame,
+    group_cols: list[str],
+    out_col: str = "median",
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """Exact median of the non-null double column ``_v`` per group without
+    holding a group in one task (see the module description)."""
+    checkpoint_root(vals.sparkSession)
+    eps = 2.0 / accuracy
     bounds = (
         vals.groupBy(*group_cols)
         .agg(
@@ -91,25 +117,35 @@ def exact_median(
 
 
 def median_and_mean(
-    df: DataFrame, group_cols: list[str], metrics: dict[str, str], means: bool = True
+    df: DataFrame,
+    group_cols: list[str],
+    metrics: dict[str, str],
+    means: bool = True,
+    in_task_limit: int = IN_TASK_LIMIT,
 ) -> DataFrame:
     """Exact median (and mean) per group for several value columns at once.
 
     ``metrics`` maps a value column to the stem of its outputs
-    (``median_<stem>``, ``mean_<stem>``).  The columns are unpivoted into one
-    long table so a single :func:`exact_median` pass serves all of them.
-    """
+    (``median_<stem>``, ``mean_<stem>``).  When every group fits the in-task
+    limit, medians and means come from one grouped pass; otherwise the columns
+    are unpivoted into one long table so a single distributed
+    :func:`bracket_median` pass serves all of them."""
     cols = list(metrics)
     wide = df.select(*group_cols, *[F.col(c).cast("double").alias(c) for c in cols])
-    long = wide.unpivot(group_cols, cols, "_metric", "_value")
-    med = exact_median(long, group_cols + ["_metric"], "_value", "_median")
+    mean_cols = [F.avg(c).alias(f"mean_{metrics[c]}") for c in cols] if means else []
+    if largest_group(wide, group_cols) <= in_task_limit:
+        return wide.groupBy(*group_cols).agg(
+            *[F.median(c).cast("double").alias(f"median_{metrics[c]}") for c in cols], *mean_cols
+        )
+    long = wide.unpivot(group_cols, cols, "_metric", "_value").where(F.col("_value").isNotNull())
+    med = bracket_median(long.withColumnRenamed("_value", "_v"), group_cols + ["_metric"], "_median")
     med_wide = med.groupBy(*group_cols).pivot("_metric", cols).agg(F.first("_median"))
     med_wide = med_wide.select(
         *group_cols, *[F.col(c).alias(f"median_{metrics[c]}") for c in cols]
     )
     if not means:
         return med_wide
-    avg = wide.groupBy(*group_cols).agg(*[F.avg(c).alias(f"mean_{metrics[c]}") for c in cols])
+    avg = wide.groupBy(*group_cols).agg(*mean_cols)
     return join_groups(avg, med_wide, group_cols, "left")
 
 

@@ -614,14 +614,36 @@ _METRICS = {"ad": "ad_minutes", "content": "content_minutes", "total": "total_mi
 
 def _engagement_per_user(subs: DataFrame, viewing: DataFrame) -> DataFrame:
     """Cohort (active every day of both periods) with ad/content/total minutes
-    per day for the pre and post periods."""
+    per day for the pre and post periods.
+
+    Viewing rows are de-duplicated once and summed for both periods in one
+    grouped pass; the per-user result is stored with a reliable checkpoint
+    because several statistics passes read it."""
     cohort = active_every_day(subs, [PRE, POST])
-    out = cohort
+    rows = dedup_viewing(viewing).where(
+        F.col("date").between(as_date(PRE[0]), as_date(PRE[1]))
+        | F.col("date").between(as_date(POST[0]), as_date(POST[1]))
+    )
+    sums = []
     for tag, (lo, hi) in (("pre", PRE), ("post", POST)):
-        sums = period_minutes(viewing, lo, hi, {f"{m}_{tag}": c for m, c in _METRICS.items()})
-        mpd = per_day(cohort, sums, lo, hi, [f"{m}_{tag}" for m in _METRICS])
-        out = out.join(mpd, "user_id")
-    return out
+        in_period = F.col("date").between(as_date(lo), as_date(hi))
+        for m, c in _METRICS.items():
+            sums.append(
+                F.sum(F.when(in_period, F.coalesce(F.col(c), F.lit(0.0)))).alias(f"{m}_{tag}")
+            )
+    per_user = rows.groupBy("user_id").agg(*sums)
+    j = cohort.join(per_user, "user_id", "left")
+    out = j.select(
+        "user_id",
+        *[
+            (F.coalesce(F.col(f"{m}_{tag}"), F.lit(0.0)) / float(span_days(lo, hi))).alias(
+                f"{m}_{tag}"
+            )
+            for tag, (lo, hi) in (("pre", PRE), ("post", POST))
+            for m in _METRICS
+        ],
+    )
+    return out.checkpoint(eager=True)
 
 
 def _stat_columns() -> list[str]:

@@ -29,11 +29,12 @@ def skewed_rows(n: int, seed: int):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_rank_within_matches_row_number(spark, seed):
+@pytest.mark.parametrize("seed,limit", [(1, 0), (2, 0), (3, 10**9)])
+def test_rank_within_matches_row_number(spark, seed, limit):
+    """limit 0 forces the distributed method, a large one the plain window."""
     df = spark.createDataFrame(skewed_rows(3000, seed), "g string, v double, k string")
     order = [F.col("v").desc(), F.col("k").asc()]
-    got = rank_within(df, ["g"], order, "rk", "n")
+    got = rank_within(df, ["g"], order, "rk", "n", in_task_limit=limit)
     w = Window.partitionBy("g").orderBy(*order)
     want = df.withColumn("rk", F.row_number().over(w)).withColumn(
         "n", F.count(F.lit(1)).over(Window.partitionBy("g"))
@@ -41,26 +42,29 @@ def test_rank_within_matches_row_number(spark, seed):
     assert as_set(got.collect()) == as_set(want.select(*got.columns).collect())
 
 
-@pytest.mark.parametrize("k", [4, 10])
-def test_ntile_matches_sql_ntile(spark, k):
+@pytest.mark.parametrize("k,limit", [(4, 0), (10, 0), (10, 10**9)])
+def test_ntile_matches_sql_ntile(spark, k, limit):
     df = spark.createDataFrame(skewed_rows(1234, 7), "g string, v double, k string")
     order = [F.col("v").asc(), F.col("k").asc()]
-    got = ntile_within(df, ["g"], order, k, "t")
+    got = ntile_within(df, ["g"], order, k, "t", in_task_limit=limit)
     want = df.withColumn("t", F.ntile(k).over(Window.partitionBy("g").orderBy(*order)))
     assert as_set(got.collect()) == as_set(want.select(*got.columns).collect())
 
 
 def test_ntile_small_groups(spark):
     df = spark.createDataFrame([("x", 1.0, "a"), ("x", 2.0, "b"), ("y", 1.0, "c")], "g string, v double, k string")
-    got = {r.k: r.t for r in ntile_within(df, ["g"], [F.col("v"), F.col("k")], 10, "t").collect()}
+    got = {
+        r.k: r.t for r in ntile_within(df, ["g"], [F.col("v"), F.col("k")], 10, "t", in_task_limit=0).collect()
+    }
     assert got == {"a": 1, "b": 2, "c": 1}
 
 
-@pytest.mark.parametrize("seed", [3, 4, 5])
-def test_exact_median_matches_statistics(spark, seed):
+@pytest.mark.parametrize("seed,limit", [(3, 0), (4, 0), (5, 0), (6, 10**9)])
+def test_exact_median_matches_statistics(spark, seed, limit):
+    """limit 0 forces the distributed bracket method, a large one Spark's own median."""
     rows = skewed_rows(5001, seed) + [("single", 5.0, "s"), ("nulls", None, "n")]
     df = spark.createDataFrame(rows, "g string, v double, k string")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", in_task_limit=limit).collect()}
     groups: dict = {}
     for g, v, _ in rows:
         if v is not None:
@@ -74,14 +78,16 @@ def test_exact_median_matches_statistics(spark, seed):
 def test_exact_median_small_accuracy_still_exact(spark):
     rows = [("g", float(i % 97), f"k{i}") for i in range(20000)]
     df = spark.createDataFrame(rows, "g string, v double, k string")
-    got = exact_median(df, ["g"], "v", accuracy=100).collect()[0].median
+    got = exact_median(df, ["g"], "v", accuracy=100, in_task_limit=0).collect()[0].median
     assert got == statistics.median([r[1] for r in rows])
 
 
-def test_median_and_mean_wide(spark):
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_median_and_mean_wide(spark, limit):
     rows = [("a", 1.0, 10.0), ("a", 3.0, 30.0), ("b", 2.0, None)]
     df = spark.createDataFrame(rows, "g string, x double, y double")
-    got = {r.g: r.asDict() for r in median_and_mean(df, ["g"], {"x": "x", "y": "y"}).collect()}
+    out = median_and_mean(df, ["g"], {"x": "x", "y": "y"}, in_task_limit=limit)
+    got = {r.g: r.asDict() for r in out.collect()}
     assert got["a"]["median_x"] == 2.0 and got["a"]["mean_y"] == 20.0
     assert got["b"]["median_y"] is None and got["b"]["mean_x"] == 2.0
 
