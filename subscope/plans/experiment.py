@@ -43,6 +43,7 @@ from subscope.functions.labels import (
 )
 from subscope.operators.ranking import ntile_within, rank_within
 from subscope.operators.stats import join_groups, median_and_mean
+from subscope.session import store
 from subscope.sources.tables import Tables
 
 PRE = ("2021-03-01", "2021-03-28")
@@ -643,7 +644,7 @@ def _engagement_per_user(subs: DataFrame, viewing: DataFrame) -> DataFrame:
             for m in _METRICS
         ],
     )
-    return out.checkpoint(eager=True)
+    return store(out)
 
 
 def _stat_columns() -> list[str]:
@@ -655,6 +656,7 @@ def _stat_columns() -> list[str]:
 
 
 def _engagement_stats(per_user: DataFrame) -> DataFrame:
+    per_user = store(per_user)
     metrics = {f"{m}_{p}": f"{m}_{p}" for p in ("pre", "post") for m in _METRICS}
     stats = median_and_mean(per_user, ["test_group"], metrics)
     users = per_user.groupBy("test_group").agg(F.countDistinct("user_id").alias("users"))
@@ -705,14 +707,18 @@ def ab_before_after_observed_span(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cohort = active_every_day(t.subscription_days, [PRE, POST])
     arms = user_arms(t.ab_assignment, t.viewing_days)
-    groups = cohort.join(arms, "user_id").unionByName(
-        control_users(cohort, t.ab_assignment, t.viewing_days).withColumn(
-            "test_group", F.lit("control")
+    groups = store(
+        cohort.join(arms, "user_id").unionByName(
+            control_users(cohort, t.ab_assignment, t.viewing_days).withColumn(
+                "test_group", F.lit("control")
+            )
         )
     )
     out = None
     for tag, (lo, hi) in (("pre", PRE), ("post", POST)):
-        per_user = groups.join(_observed_span_minutes(t.viewing_days, lo, hi, tag), "user_id")
+        per_user = store(
+            groups.join(_observed_span_minutes(t.viewing_days, lo, hi, tag), "user_id")
+        )
         metrics = {f"{m}_{tag}": f"{m}_{tag}" for m in _METRICS}
         stats = median_and_mean(per_user, ["test_group"], metrics, means=False)
         users = per_user.groupBy("test_group").agg(
@@ -733,6 +739,7 @@ def ab_before_after_observed_span(spark: SparkSession, base: str) -> DataFrame:
 
 def _bucket_quartile(per_user: DataFrame, group: str) -> DataFrame:
     """Rows of both breakdowns (usage bucket, usage quartile) per group."""
+    per_user = store(per_user)
     bucket = per_user.select(
         group,
         "user_id",
@@ -753,7 +760,7 @@ def _bucket_quartile(per_user: DataFrame, group: str) -> DataFrame:
         F.col("_q").cast("string").alias("label"),
         "total_post",
     )
-    rows = bucket.unionByName(quart)
+    rows = store(bucket.unionByName(quart))
     keys = [group, "breakdown", "label"]
     stats = median_and_mean(rows, keys, {"total_post": "post"})
     users = rows.groupBy(*keys).agg(F.countDistinct("user_id").alias("users"))
@@ -807,7 +814,7 @@ def ab_viewing_days_arm_vs_rest(spark: SparkSession, base: str, arm: str = "A5")
 
 
 def _weekly(per_user_week: DataFrame, arms: DataFrame) -> DataFrame:
-    rows = per_user_week.join(arms, "user_id")
+    rows = store(per_user_week.join(arms, "user_id"))
     keys = ["test_group", "week_end"]
     stats = median_and_mean(rows, keys, {"minutes": "minutes"})
     base = rows.groupBy(*keys).agg(

@@ -29,6 +29,7 @@ from subscope.functions.text import norm_email
 from subscope.operators.ranking import ntile_within
 from subscope.operators.relational import latest_per_key
 from subscope.operators.stats import exact_median, join_groups
+from subscope.session import store
 from subscope.sources.tables import Tables
 
 TOTAL = "TOTAL"
@@ -188,7 +189,7 @@ def demographics_report(
         F.countDistinct("user_id").alias("population")
     )
     keys = ["month_end", "segment", *dims]
-    viewers = content_usage(content, dims).join(pop, ["user_id", "month_end"])
+    viewers = store(content_usage(content, dims).join(pop, ["user_id", "month_end"]))
     base = viewers.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("viewers"), (F.sum("minutes") / 60.0).alias("hours")
     )

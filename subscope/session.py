@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used where several passes (group measurement, exact statistics, counts)
+    read the same derived table: without it every pass would rescan and
+    rejoin the raw tables.  A reliable checkpoint also means a lost executor
+    cannot make two passes see different rows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
