@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from subscope.functions.dates import floor_hour
 from subscope.sources.tables import read_table_stream
-from subscope.streaming.incremental import read_batches, run_available, write_batch
+from subscope.streaming.incremental import (
+    read_batches,
+    rows_with_keys,
+    run_available,
+    write_batch,
+)
 
 LOG = "app_events"
 
@@ -25,15 +30,22 @@ def run_error_events_stream(
 ) -> int:
     """Read the event log as a stream and keep one row per error event
     (``uuid``) with its received hour and code.  After each micro-batch the
-    hours that are finished - the stream's received time has moved past their
-    end - and not emitted before are appended to ``<job>/hours``.
+    (hour, code) pairs whose hour is finished - the stream's received time
+    has moved past its end - and that were not emitted before are appended to
+    ``<job>/hours``.
 
     Repeated uuids are exact copies with the same received time, so the
-    de-duplication against earlier batches only reads the hours a batch
-    touches.  A restart resumes from ``<job>/checkpoint`` and a replayed batch
-    overwrites its own output, so nothing is counted twice."""
+    de-duplication against earlier batches only reads stored rows of the
+    hours a batch touches, and counting only those of the hours being closed
+    (a range filter the Parquet scan applies to the hour-sorted batch files).
+    Open pairs and the time horizon come from small per-batch tables.  A
+    restart resumes from ``<job>/checkpoint`` and a replayed batch overwrites
+    its own output, so nothing is counted twice."""
     rows_path = f"{job}/rows"
+    seen_path = f"{job}/seen"
+    horizon_path = f"{job}/horizon"
     hours_path = f"{job}/hours"
+    hour_key = F.floor(F.unix_seconds("hour_start") / 3600).cast("long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (
@@ -45,24 +57,47 @@ def run_error_events_stream(
                 "received_timestamp",
             )
             .dropDuplicates(["uuid"])
+            .withColumn("hour_key", hour_key)
         )
+        # One micro-batch feeds several reads and writes: compute it once.
+        fresh = rows.persist()
         prior = read_batches(spark, rows_path, before=batch_id)
         if prior is not None:
-            rows = rows.join(prior.select("hour_start", "uuid"), ["hour_start", "uuid"], "left_anti")
-        write_batch(rows, rows_path, batch_id)
-        stored = read_batches(spark, rows_path)
-        horizon = stored.select(F.max("received_timestamp")).scalar()
-        finished = error_counts(stored).where(
-            F.unix_seconds("hour_start") + 3600 <= F.unix_seconds(F.lit(horizon))
+            touched = fresh.select("hour_key")
+            rows = fresh.join(
+                rows_with_keys(prior, touched, "hour_key").select("hour_key", "uuid"),
+                ["hour_key", "uuid"],
+                "left_anti",
+            ).persist()
+        write_batch(rows, rows_path, batch_id, sort_by="hour_key")
+        write_batch(rows.select("hour_key", "code").distinct(), seen_path, batch_id)
+        write_batch(
+            rows.agg(F.max("received_timestamp").alias("received_timestamp")),
+            horizon_path,
+            batch_id,
         )
+        rows.unpersist()
+        fresh.unpersist()
+
+        # Latest received time seen so far, as a scalar subquery.
+        horizon = read_batches(spark, horizon_path).agg(F.max("received_timestamp")).scalar()
+        open_pairs = read_batches(spark, seen_path).select("hour_key", "code").distinct()
         emitted = read_batches(spark, hours_path, before=batch_id)
         if emitted is not None:
-            finished = finished.join(
-                emitted.select("hour_start", "code"),
-                (finished.hour_start == emitted.hour_start)
-                & finished.code.eqNullSafe(emitted.code),
+            done = emitted.select(hour_key.alias("hour_key"), "code")
+            open_pairs = open_pairs.join(
+                done,
+                (open_pairs.hour_key == done.hour_key) & open_pairs.code.eqNullSafe(done.code),
                 "left_anti",
             )
+        closing = open_pairs.where(F.col("hour_key") * 3600 + 3600 <= F.unix_seconds(horizon))
+        stored = rows_with_keys(read_batches(spark, rows_path), closing, "hour_key")
+        counts = error_counts(stored).withColumn("hour_key", hour_key)
+        finished = counts.join(
+            closing,
+            (counts.hour_key == closing.hour_key) & counts.code.eqNullSafe(closing.code),
+            "left_semi",
+        ).drop("hour_key")
         write_batch(finished, hours_path, batch_id)
 
     return run_available(

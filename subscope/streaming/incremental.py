@@ -36,11 +36,31 @@ def read_batches(
     return df
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or replace) the output of one micro-batch."""
+def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: str | None = None) -> None:
+    """Write (or replace) the output of one micro-batch; with ``sort_by`` the
+    rows of each file are sorted on that column, so Parquet row-group
+    statistics let later range filters on it skip most of the file."""
+    if sort_by is not None:
+        df = df.sortWithinPartitions(sort_by)
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    """Rows of ``stored`` whose integer ``col`` is one of the values in the
+    small table ``keys``.
+
+    The smallest and largest key (two numbers) become a literal range filter
+    that reaches the Parquet scan, so batch files written sorted on ``col``
+    skip the row groups outside it; the semi-join then keeps exactly the
+    listed keys."""
+    bounds = keys.agg(F.min(col), F.max(col)).first()
+    if bounds[0] is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col(col).between(int(bounds[0]), int(bounds[1]))).join(
+        keys.select(col).distinct(), col, "left_semi"
+    )
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the latest batch per key (for update-style outputs)."""
     values = [c for c in df.columns if c not in keys and c != "batch_id"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from subscope.functions.dates import BUSINESS_ZONE, as_date, local_date
 from subscope.plans.signups import (
+    LATENESS_SECONDS,
     admit_new,
     external,
     hourly_counts,
@@ -25,6 +26,7 @@ from subscope.sources.tables import read_table_stream
 from subscope.streaming.incremental import (
     latest_per_key,
     read_batches,
+    rows_with_keys,
     run_available,
     write_batch,
 )
@@ -97,35 +99,57 @@ def run_hourly_stream_counts(
 ) -> int:
     """Keep the sign-up rows that arrived in time, and after each micro-batch
     emit the counts of every hour that is closed - no later export file can
-    still count for it - and was not emitted before.  Stored rows are keyed
-    by (file_name, line_no), so a replayed file adds nothing."""
+    still count for it - and was not emitted before.
+
+    Stored rows are keyed by (file_name, line_no), so a replayed file adds
+    nothing.  Each batch's rows are written sorted by hour, and a micro-batch
+    only reads stored rows of the hours it touches (to drop repeats) and of
+    the hours it closes (to count them), through a range filter the Parquet
+    scan applies to row-group statistics.  Which hours are still open comes
+    from two small tables (hours seen, hours emitted) and the feed's time
+    horizon from a one-row-per-batch table, so no batch rescans the history."""
     rows_path = f"{job}/rows"
+    seen_path = f"{job}/seen"
+    horizon_path = f"{job}/horizon"
     hours_path = f"{job}/hours"
+    hour_key = F.floor(F.unix_seconds("hour_start") / 3600).cast("long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = with_lateness(signup_rows(batch)).where(
             F.col("event_ts").isNotNull() & F.col("on_time")
         )
-        rows = rows.select("hour_start", "file_name", "line_no", "email", "file_ts").dropDuplicates(
-            ["file_name", "line_no"]
-        )
+        rows = rows.select(
+            hour_key.alias("hour_key"), "hour_start", "file_name", "line_no", "email", "file_ts"
+        ).dropDuplicates(["file_name", "line_no"])
+        # One micro-batch feeds several reads and writes: compute it once.
+        fresh = rows.persist()
         prior = read_batches(spark, rows_path, before=batch_id)
         if prior is not None:
-            rows = rows.join(
-                prior.select("hour_start", "file_name", "line_no"),
-                ["hour_start", "file_name", "line_no"],
+            touched = fresh.select("hour_key")
+            rows = fresh.join(
+                rows_with_keys(prior, touched, "hour_key").select("file_name", "line_no"),
+                ["file_name", "line_no"],
                 "left_anti",
-            )
-        write_batch(rows, rows_path, batch_id)
-        stored = read_batches(spark, rows_path)
+            ).persist()
+        write_batch(rows, rows_path, batch_id, sort_by="hour_key")
+        write_batch(rows.select("hour_key").distinct(), seen_path, batch_id)
+        write_batch(rows.agg(F.max("file_ts").alias("file_ts")), horizon_path, batch_id)
+        rows.unpersist()
+        fresh.unpersist()
+
+        # Latest file time seen so far, as a scalar subquery.
+        horizon = read_batches(spark, horizon_path).agg(F.max("file_ts")).scalar()
+        open_hours = read_batches(spark, seen_path).select("hour_key").distinct()
         emitted = read_batches(spark, hours_path, before=batch_id)
-        horizon = stored.select(F.max("file_ts")).scalar()
-        closed = hourly_counts(stored).where(
-            F.unix_seconds("hour_start") + 7200 <= F.unix_seconds(horizon)
-        )
         if emitted is not None:
-            closed = closed.join(emitted.select("hour_start"), "hour_start", "left_anti")
-        write_batch(closed, hours_path, batch_id)
+            open_hours = open_hours.join(
+                emitted.select(hour_key.alias("hour_key")), "hour_key", "left_anti"
+            )
+        closing = open_hours.where(
+            F.col("hour_key") * 3600 + 3600 + LATENESS_SECONDS <= F.unix_seconds(horizon)
+        )
+        stored = rows_with_keys(read_batches(spark, rows_path), closing, "hour_key")
+        write_batch(hourly_counts(stored), hours_path, batch_id)
 
     return run_available(_feed(spark, folder, glob, max_files), handle, f"{job}/checkpoint")
 

@@ -79,6 +79,14 @@ def test_hourly_counts_survive_restart(spark, sf001, feed_parts):
     assert not compare_rows(got, want, ["hour_start", "signups", "contacts"])
     emitted = spark.read.parquet(f"{job}/hours")
     assert emitted.count() == emitted.select("hour_start").distinct().count()
+    # An emitted hour is final, and every hour closed by the last file was emitted.
+    final = {r.hour_start: (r.signups, r.contacts) for r in got}
+    sent = {r.hour_start: (r.signups, r.contacts) for r in emitted.collect()}
+    assert all(final[h] == v for h, v in sent.items())
+    kept = rows.where(F.col("event_ts").isNotNull() & F.col("on_time"))
+    horizon = kept.agg(F.max("file_ts")).first()[0]
+    closed = {h for h in final if (horizon - h).total_seconds() >= 7200}
+    assert closed and closed == set(sent)
 
 
 def test_daily_counts_each_file_once(spark, sf001, feed_parts):
@@ -133,3 +141,7 @@ def test_error_stream_restart(spark, sf001, scratch):
     assert not compare_rows(got, want, ["hour_start", "code", "errors"])
     finished = spark.read.parquet(f"{job}/hours")
     assert finished.count() == finished.select("hour_start", "code").distinct().count()
+    # Files arrive in received-time order, so an emitted pair is final.
+    final = {(r.hour_start, r.code): r.errors for r in got}
+    sent = {(r.hour_start, r.code): r.errors for r in finished.collect()}
+    assert sent and all(final[k] == v for k, v in sent.items())
