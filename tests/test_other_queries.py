@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from subscope.plans import capabilities, lifecycle, segments, social
+from subscope.plans import capabilities, lifecycle, segments, social, subscriptions
 from subscope.sources.tables import read_table
 
 
@@ -137,3 +137,28 @@ def test_social_posts_match_parsed_json(spark):
         for r in social.social_post_metrics(spark, folder).collect()
     }
     assert want and got == want
+
+
+def test_churn_rate_edge_cases(spark):
+    d = lambda m, day: dt.date(2021, m, day)
+    # Made-up subscription days: a repeated row, a null user, a null source,
+    # an in-app row without payment provider (null provider label), and a
+    # mid-month active day that opens nothing.
+    cols = "user_id string, report_date date, closing_active_ind int, churn_ind int, source string, subs_campaign_id string, subs_payment_provider string, subs_paid_ind int, subs_product string"
+    rows = [
+        ("u1", d(1, 31), 1, 0, "WEB", None, None, 1, "Limited-Ads "),
+        ("u1", d(1, 31), 1, 0, "WEB", None, None, 1, "Limited-Ads "),
+        ("u1", d(2, 10), 0, 1, "WEB", None, None, 1, "limited-ads"),
+        ("u2", d(1, 31), 1, 0, "WEB", None, None, 1, "limited-ads"),
+        ("u2", d(2, 28), 1, 0, "WEB", None, None, 1, "limited-ads"),
+        (None, d(1, 31), 1, 0, "WEB", None, None, 1, "limited-ads"),
+        ("u3", d(1, 31), 1, 0, None, None, None, 1, "COMMERCIAL-FREE"),
+        ("u4", d(2, 5), 0, 1, "IAP", None, None, 1, "bundle"),
+        ("u5", d(1, 15), 1, 0, "WEB", None, None, 1, "limited-ads"),
+    ]
+    got = {tuple(r) for r in subscriptions.churn_rate(spark.createDataFrame(rows, cols)).collect()}
+    assert got == {
+        (d(2, 28), "WEB", "Limited Ads", 2, 1, 0.5),
+        (d(2, 28), "Null", "Commercial Free", 1, 0, 0.0),
+        (d(2, 28), None, "Other", 0, 1, None),
+    }
