@@ -19,6 +19,8 @@ from subscope.functions.dates import (
     BUSINESS_ZONE,
     format_in_zone,
     instant_of_wall,
+    utc_wall,
+    week_end_sunday,
 )
 from subscope.functions.text import path_level, query_param, query_param_count
 from subscope.sources.tables import Tables
@@ -275,6 +277,51 @@ def write_app_event_ingest(events: DataFrame, out_path: str) -> None:
     invalid.write.mode("overwrite").partitionBy("dt").parquet(f"{out_path}/quarantine")
 
 
+def weekly_viewers_by_platform(events: DataFrame, viewing: DataFrame) -> DataFrame:
+    """Per week (ending Sunday) and app platform: distinct users who sent an
+    event from the platform that week (``app_users``) and how many of them
+    also watched something that week (``viewers``).
+
+    The week of an event is that of its client time in UTC; events whose time
+    cannot be read are left out.  Both sides are first reduced to distinct
+    (week, [platform,] user) rows - partial aggregation on the mappers - so a
+    heavy account adds at most one row per week and platform to the join."""
+    event_day = utc_wall(event_time(F.col("timestamp"))).cast("date")
+    platform_users = (
+        events.select(
+            week_end_sunday(event_day).alias("week_end"),
+            F.lower(F.trim("session.platform")).alias("platform"),
+            F.col("session.userId").alias("user_id"),
+        )
+        .where(
+            F.col("week_end").isNotNull()
+            & F.col("platform").isNotNull()
+            & F.col("user_id").isNotNull()
+        )
+        .distinct()
+    )
+    viewer_weeks = (
+        viewing.where(F.col("total_minutes") > 0)
+        .select(week_end_sunday(F.col("date")).alias("week_end"), "user_id")
+        .distinct()
+        .withColumn("_viewed", F.lit(1))
+    )
+    return (
+        platform_users.join(viewer_weeks, ["week_end", "user_id"], "left")
+        .groupBy("week_end", "platform")
+        .agg(
+            F.count(F.lit(1)).alias("app_users"),
+            F.count("_viewed").alias("viewers"),
+        )
+    )
+
+
+def device_platform_weekly_viewers(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly app users per platform and how many of them watched."""
+    t = Tables(spark, base)
+    return weekly_viewers_by_platform(t.app_events, t.viewing_days)
+
+
 # ---------------------------------------------------------------------------
 # Playback API: ad request parameters and ad-break fill
 # ---------------------------------------------------------------------------
