@@ -31,6 +31,9 @@ from subscope.session import checkpoint_root
 DEFAULT_ACCURACY = 10000
 # Largest group whose values one task may hold for Spark's own exact median.
 IN_TASK_LIMIT = 2_000_000
+# Most values the bracket of the middle may hold per group; the sketch
+# accuracy is raised with the group size so the bracket stays this small.
+BRACKET_LIMIT = 4_000_000
 
 
 def largest_group(vals: DataFrame, group_cols: list[str]) -> int:
@@ -46,6 +49,7 @@ def exact_median(
     out_col: str = "median",
     accuracy: int = DEFAULT_ACCURACY,
     in_task_limit: int = IN_TASK_LIMIT,
+    bracket_limit: int = BRACKET_LIMIT,
 ) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values
     for an even count; nulls ignored).  Returns ``group_cols + [out_col]`` for
@@ -53,13 +57,24 @@ def exact_median(
 
     Groups are measured first: when every group has at most
     ``in_task_limit`` values, Spark's exact ``median`` aggregate is used (one
-    pass); otherwise the distributed bracket method below."""
+    pass); otherwise the distributed bracket method below, with the sketch
+    accuracy raised so that a bracket holds about ``bracket_limit`` values at
+    most, however large the largest group grows."""
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    if largest_group(vals, group_cols) <= in_task_limit:
+    top = largest_group(vals, group_cols)
+    if top <= in_task_limit:
         return vals.groupBy(*group_cols).agg(F.median("_v").cast("double").alias(out_col))
-    return bracket_median(vals, group_cols, out_col, accuracy)
+    return bracket_median(vals, group_cols, out_col, bracket_accuracy(top, accuracy, bracket_limit))
+
+
+def bracket_accuracy(largest: int, accuracy: int, bracket_limit: int) -> int:
+    """Sketch accuracy for a largest group of ``largest`` values: at least
+    ``accuracy``, and high enough that the bracket (about ``6 n / accuracy``
+    values) stays within ``bracket_limit``."""
+    needed = -(-6 * largest // max(1, bracket_limit))
+    return int(min(max(accuracy, needed), 2**31 - 1))
 
 
 def bracket_median(
@@ -122,6 +137,7 @@ def median_and_mean(
     metrics: dict[str, str],
     means: bool = True,
     in_task_limit: int = IN_TASK_LIMIT,
+    bracket_limit: int = BRACKET_LIMIT,
 ) -> DataFrame:
     """Exact median (and mean) per group for several value columns at once.
 
@@ -133,12 +149,18 @@ def median_and_mean(
     cols = list(metrics)
     wide = df.select(*group_cols, *[F.col(c).cast("double").alias(c) for c in cols])
     mean_cols = [F.avg(c).alias(f"mean_{metrics[c]}") for c in cols] if means else []
-    if largest_group(wide, group_cols) <= in_task_limit:
+    top = largest_group(wide, group_cols)
+    if top <= in_task_limit:
         return wide.groupBy(*group_cols).agg(
             *[F.median(c).cast("double").alias(f"median_{metrics[c]}") for c in cols], *mean_cols
         )
     long = wide.unpivot(group_cols, cols, "_metric", "_value").where(F.col("_value").isNotNull())
-    med = bracket_median(long.withColumnRenamed("_value", "_v"), group_cols + ["_metric"], "_median")
+    med = bracket_median(
+        long.withColumnRenamed("_value", "_v"),
+        group_cols + ["_metric"],
+        "_median",
+        bracket_accuracy(top, DEFAULT_ACCURACY, bracket_limit),
+    )
     med_wide = med.groupBy(*group_cols).pivot("_metric", cols).agg(F.first("_median"))
     med_wide = med_wide.select(
         *group_cols, *[F.col(c).alias(f"median_{metrics[c]}") for c in cols]

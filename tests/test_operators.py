@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from subscope.operators.ranking import ntile_within, rank_within
 from subscope.operators.relational import anti_join_null_safe, latest_per_key
-from subscope.operators.stats import exact_median, median_and_mean
+from subscope.operators.stats import bracket_accuracy, exact_median, median_and_mean
 
 
 def as_set(rows):
@@ -82,6 +82,24 @@ def test_exact_median_small_accuracy_still_exact(spark):
     assert got == statistics.median([r[1] for r in rows])
 
 
+def test_bracket_accuracy_grows_with_the_largest_group():
+    assert bracket_accuracy(1000, 10000, 4_000_000) == 10000
+    assert bracket_accuracy(10**12, 10000, 4_000_000) == 1_500_000
+    assert 6 * 10**12 / bracket_accuracy(10**12, 10000, 4_000_000) <= 4_000_000
+
+
+def test_exact_median_small_bracket_limit_still_exact(spark):
+    """A tiny bracket limit raises the sketch accuracy; the median stays exact."""
+    rnd = random.Random(11)
+    rows = [("g", rnd.random() * 1000, f"k{i}") for i in range(20001)]
+    rows += [("h", float(i % 5), f"h{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, k string")
+    out = exact_median(df, ["g"], "v", accuracy=100, in_task_limit=0, bracket_limit=500)
+    got = {r.g: r.median for r in out.collect()}
+    for g in ("g", "h"):
+        assert got[g] == statistics.median([r[1] for r in rows if r[0] == g])
+
+
 @pytest.mark.parametrize("limit", [0, 10**9])
 def test_median_and_mean_wide(spark, limit):
     rows = [("a", 1.0, 10.0), ("a", 3.0, 30.0), ("b", 2.0, None)]
