@@ -319,7 +319,9 @@ def ab_cohort_fixed_split(
 ) -> DataFrame:
     """Two fixed-size arms per monthly acquisition cohort, listed per device."""
     t = Tables(spark, base)
-    subs = t.subscription_days.distinct()
+    # Only sets of users are taken from the daily fact, so exact repeated
+    # rows need no removal pass over the whole table here.
+    subs = t.subscription_days
     month = F.date_format("report_date", "yyyy-MM")
     acquired = (
         subs.where((F.col("new_acquisition_ind") == 1) & month.isin(*months))

@@ -52,7 +52,11 @@ def unified_subscription_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unified_daily(subs: DataFrame) -> DataFrame:
-    rows = labelled_days(subs.distinct())
+    # Exact repeats are removed inside the subscription's own partition: the
+    # window below needs rows clustered by subscription anyway, so one shuffle
+    # on the subscription id serves both (a subscription holds at most a few
+    # rows per day, so no partition grows hot).
+    rows = labelled_days(subs.repartition("subscription_id").distinct())
     w = Window.partitionBy("subscription_id").orderBy("report_date")
     prev_day = F.lag("report_date").over(w)
     prev_cancel = F.lag("cancelled_subs_ind").over(w)
