@@ -384,3 +384,20 @@ def ad_break_fill_hourly(spark: SparkSession, base: str) -> DataFrame:
         F.sum("zero_breaks").cast("long").alias("zero_breaks"),
         F.sum("some_breaks").cast("long").alias("some_breaks"),
     )
+
+
+def write_json_pages(df: DataFrame, out_path: str, page_rows: int = 1000) -> None:
+    """Export a report as JSON-lines pages of at most ``page_rows`` rows each.
+
+    Every row of the report is written; the page size only bounds each file
+    (``maxRecordsPerFile``), so downstream readers can fetch the result page by
+    page.  Tasks write their own pages in parallel, and overwrite mode makes a
+    rerun replace the previous export instead of adding to it."""
+    df.write.mode("overwrite").option("maxRecordsPerFile", page_rows).json(out_path)
+
+
+def write_ad_break_fill_pages(
+    spark: SparkSession, base: str, out_path: str, page_rows: int = 1000
+) -> None:
+    """Write the hourly ad-break fill report as JSON pages."""
+    write_json_pages(ad_break_fill_hourly(spark, base), out_path, page_rows)

@@ -63,3 +63,22 @@ def test_assignment_and_trait_exports(spark, sf001, scratch):
     csv = spark.read.option("header", True).csv(os.path.join(scratch, "traits"))
     assert csv.columns == ["ecid", "test_group"]
     assert csv.count() == experiment.ab_trait_export(spark, sf001).count()
+
+
+def test_json_pages_keep_every_row(spark, scratch):
+    """Pages bound the file size only: all rows come back, none over the page size."""
+    import glob
+    import json
+
+    from subscope.plans.eventlog import write_json_pages
+
+    df = spark.range(2500).selectExpr("id", "cast(id % 7 as string) as k").repartition(3)
+    out = f"{scratch}/pages"
+    write_json_pages(df, out, page_rows=400)
+    files = glob.glob(f"{out}/*.json")
+    sizes = [sum(1 for _ in open(f)) for f in files]
+    assert max(sizes) <= 400 and sum(sizes) == 2500
+    ids = sorted(json.loads(line)["id"] for f in files for line in open(f))
+    assert ids == list(range(2500))
+    write_json_pages(df.limit(10), out, page_rows=400)
+    assert sum(sum(1 for _ in open(f)) for f in glob.glob(f"{out}/*.json")) == 10
