@@ -271,10 +271,12 @@ def write_app_event_ingest(events: DataFrame, out_path: str) -> None:
     them.  Partitions are replaced, not appended, so a rerun over the same
     input adds no rows."""
     valid, invalid = validate_app_events(events)
-    spark = events.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    valid.write.mode("overwrite").partitionBy("dt").parquet(f"{out_path}/events")
-    invalid.write.mode("overwrite").partitionBy("dt").parquet(f"{out_path}/quarantine")
+    for df, name in ((valid, "events"), (invalid, "quarantine")):
+        # Dynamic overwrite per write: only the days present in this load are
+        # replaced, and the session's own setting is left as it was.
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "dt"
+        ).parquet(f"{out_path}/{name}")
 
 
 def weekly_viewers_by_platform(events: DataFrame, viewing: DataFrame) -> DataFrame:

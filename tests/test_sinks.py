@@ -22,6 +22,12 @@ def test_app_event_ingest_rerun_adds_nothing(spark, sf001, scratch):
     assert first == valid
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+    # A later load holding one day replaces that day only.
+    days = [r.dt for r in spark.read.parquet(f"{out}/events").select("dt").distinct().collect()]
+    one_day = sorted(days)[0]
+    eventlog.write_app_event_ingest(events.where(F.col("dt") == one_day), out)
+    assert spark.read.parquet(f"{out}/events").count() == first
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
 def test_grant_upserts_in_load_order(spark, sf001, scratch):
