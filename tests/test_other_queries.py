@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -94,6 +95,27 @@ def test_intervals_merged_edge_cases(spark):
     assert got == brute_spans(rows) == {
         ("u", t(1), t(8), 2), ("u", t(10), None, 2), ("v", t(3), t(4), 1), ("v", t(6), t(7), 1),
     }
+    spread = {tuple(r) for r in capabilities.merge_intervals(df, in_task_limit=0).collect()}
+    assert spread == got
+
+
+def test_intervals_merged_spread_over_tasks_matches_brute_force(spark):
+    """A limit of 0 forces the scan that splits a user over partitions."""
+    rnd = random.Random(5)
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    # Made-up grants: one user holds a third of them, plus a null user id.
+    for i in range(900):
+        uid = "hot" if i % 3 == 0 else rnd.choice(["a", "b", "c", None])
+        start = base + dt.timedelta(hours=rnd.randrange(0, 24 * 400))
+        length = rnd.choice([0, 1, 5, 30, 200, -3])
+        end = None if rnd.random() < 0.02 else start + dt.timedelta(hours=length)
+        rows.append((uid, f"g{i % 700}", start, end))
+    df = spark.createDataFrame(
+        rows, "user_id string, user_capability_id string, active_from timestamp, active_to timestamp"
+    ).repartition(7)
+    got = {tuple(r) for r in capabilities.merge_intervals(df, in_task_limit=0).collect()}
+    assert got == brute_spans(rows)
 
 
 def test_lifecycle_flag_invariants(spark, sf001):
