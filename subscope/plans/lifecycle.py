@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from subscope.functions.dates import BUSINESS_ZONE, as_date, zone_wall
 from subscope.functions.labels import segment_of
+from subscope.operators.ranking import rank_within
 from subscope.sources.tables import Tables
 
 WINDOW = ("2021-01-03", "2021-07-31")
@@ -72,10 +73,14 @@ def lifecycle(grants: DataFrame, profiles: DataFrame, window: tuple[str, str] =
             "created_d": F.to_date("created_ts"),
         }
     )
-    first = Window.partitionBy("user_id").orderBy(
-        "created_ts", F.col("end_ts").asc_nulls_last(), "user_capability_id"
+    # Position of each grant among the user's grants by creation; exact and
+    # spread over tasks even for an account holding very many grants.
+    g = rank_within(
+        g,
+        ["user_id"],
+        [F.col("created_ts").asc(), F.col("end_ts").asc_nulls_last(), F.col("user_capability_id").asc()],
+        "_grant_no",
     )
-    g = g.withColumn("_grant_no", F.row_number().over(first))
     first_day = F.greatest(F.col("created_d"), F.lit(lo))
     last_day = F.least(F.coalesce(F.col("end_d"), F.lit(hi)), F.lit(hi))
     days = g.where(first_day <= last_day).withColumn(
