@@ -184,3 +184,13 @@ def test_churn_rate_edge_cases(spark):
         (d(2, 28), "Null", "Commercial Free", 1, 0, 0.0),
         (d(2, 28), None, "Other", 0, 1, None),
     }
+
+
+def test_interval_gaps_spread_matches_window(spark, sf001):
+    """A limit of 0 forces numbering spread over tasks plus a join to the
+    previous span; it must give the same gaps as the lag window."""
+    subs = read_table(spark, sf001, "subscription_days")
+    plain = {tuple(r) for r in subscriptions.interval_gaps(subs).collect()}
+    spread = {tuple(r) for r in subscriptions.interval_gaps(subs, in_task_limit=0).collect()}
+    assert spread == plain
+    assert any(r[4] is not None for r in plain)
