@@ -14,14 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.llm.blocks import blocks, links
 from subscope.llm.components import connected_components
 from subscope.llm.scratch import Scratch, documents
-from subscope.llm.shingles import MinHash, shingle_set, word_hashes
+from subscope.llm.shingles import MinHash, set_digest, shingle_set, word_hashes
 
 #: Chance that two linked texts share no blocking key.
 MISSED = 1e-7
@@ -54,7 +53,7 @@ def ngram_components(
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(word_hashes(text), width)
-                rows.append((doc_id, len(shingles), _digest(shingles), hashing.keys(shingles)))
+                rows.append((doc_id, len(shingles), set_digest(shingles), hashing.keys(shingles)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "keys"]).astype(
                 {"doc_id": "Int64"}
             )
@@ -62,7 +61,7 @@ def ngram_components(
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingle_set(word_hashes(text), width) for text in batch["text"]]
-            same = np.array([_digest(s) for s in found], np.int64) == batch["node"].to_numpy()
+            same = np.array([set_digest(s) for s in found], np.int64) == batch["node"].to_numpy()
             batch["shingles"] = [s.tobytes() for s in found]
             yield batch.loc[same, ["node", "block", "piece", "pieces", "shingles"]]
 
@@ -103,11 +102,6 @@ def _with_components(described: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def _digest(shingles: np.ndarray) -> int:
-    """Signed 64-bit name of a shingle set."""
-    return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
-
-
 def divide_skip(
     left: list[np.ndarray], right: list[np.ndarray] | None, percent: int
 ) -> Iterator[tuple[int, int]]:

@@ -33,6 +33,11 @@ def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def set_digest(shingles: np.ndarray) -> int:
+    """Signed 64-bit name of a shingle set."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
+
+
 class MinHash:
     """Band keys of shingle sets: sets of Jaccard similarity s share at least one
     key with probability 1 - (1 - s ** rows) ** bands."""
