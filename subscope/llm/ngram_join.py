@@ -85,6 +85,47 @@ def ngram_components(
     return _with_components(described, linked)
 
 
+def first_of_each_group(docs: DataFrame, scratch: Scratch, **rule: int) -> DataFrame:
+    """``docs`` with one row per group of ``ngram_components``.
+
+    The row with the smallest doc_id stays; of several such rows, the one whose text
+    has the smallest hash, then one of its copies.  Rows without words are no copies
+    of each other and stay.  ``rule`` sets the shingle width and the similarity.  All
+    columns are kept as they are.
+    """
+    # Rows are told apart by id and text, since ids may be null or repeat.
+    key = F.xxhash64("doc_id", "text")
+    nodes = docs.select(key.alias("doc_id"), "text", F.col("doc_id").alias("id"))
+    groups = ngram_components(nodes.select("doc_id", "text"), scratch, **rule)
+    ids = nodes.select("doc_id", "id").distinct()
+    order = F.struct(F.col("id").isNull(), "id", "doc_id")
+    groups = groups.where("n_shingles > 0").distinct().join(ids, "doc_id")
+    firsts = groups.groupBy("component_id").agg(F.min(order).alias("first"))
+    later = groups.select("doc_id").join(
+        firsts.select(F.col("first.doc_id").alias("doc_id")), "doc_id", "left_anti"
+    )
+    later = later.select(F.col("doc_id").alias("later"))
+    kept = docs.join(later, key == later.later, "left_anti")
+    return _one_of_equal_rows(kept, scratch)
+
+
+def _one_of_equal_rows(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Drop further rows with the same id and text, where the text has words."""
+    kept = scratch.keep(docs)
+    repeated = (
+        kept.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        .groupBy("doc_id", F.xxhash64("text").alias("key"))
+        .count()
+        .where("count > 1")
+        .select(F.xxhash64("doc_id", "key").alias("repeated"))
+    )
+    key = F.xxhash64(kept.doc_id, F.xxhash64(kept.text))
+    marked = kept.join(repeated, key == repeated.repeated, "left")
+    once = marked.where("repeated is null").select(*(kept[c] for c in kept.columns))
+    more = marked.where("repeated is not null").dropDuplicates(["repeated"])
+    return once.union(more.select(*(kept[c] for c in kept.columns)))
+
+
 def _with_components(described: DataFrame, linked: DataFrame) -> DataFrame:
     """Name each component after its smallest doc_id."""
     least = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
