@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,36 +68,73 @@ def transitions() -> np.ndarray:
     return after
 
 
-def scan(marks: np.ndarray, table: np.ndarray, start: int) -> np.ndarray:
-    """State after each mark, by composing transition functions associatively.
+@lru_cache(maxsize=1)
+def compositions() -> tuple[np.ndarray, np.ndarray]:
+    """The functions that sequences of symbols compose to, and how they go on.
 
-    The marks are laid out in rows of WIDTH.  Every row's composed function is
-    found for all rows at once; the functions of the rows give each row's first
-    state, by the same scan over fewer marks; then all rows replay together.
+    Few functions exist, so each has a number; 0 is the identity.  Returns the state
+    after a function (row) from a state (column), and the number of the function that
+    follows a function (row) and a symbol (column).
+    """
+    table = transitions()
+    functions, numbers, following = [tuple(range(8))], {tuple(range(8)): 0}, []
+    for function in functions:  # grows until no composition is new
+        row = []
+        for symbol in range(8):
+            composed = tuple(int(table[symbol, state]) for state in function)
+            if composed not in numbers:
+                numbers[composed] = len(functions)
+                functions.append(composed)
+            row.append(numbers[composed])
+        following.append(row)
+    return np.array(functions, np.uint8), np.array(following, np.uint8)
+
+
+def scan(marks: np.ndarray, start: int) -> np.ndarray:
+    """State after each symbol, by composing transition functions associatively.
+
+    The symbols are laid out in rows of WIDTH.  Every row's composed function is found
+    for all rows at once, those functions give each row its first state, and all rows
+    replay together.
     """
-    if len(marks) <= WIDTH:
-        states = np.empty(len(marks), np.uint8)
-        for i, mark in enumerate(marks):
-            states[i] = start = table[mark, start]
-        return states
+    functions, following = compositions()
+    table = transitions()
     rows = -(-len(marks) // WIDTH)
-    grid = np.full(rows * WIDTH, len(table), np.int64)
+    grid = np.zeros(rows * WIDTH, np.uint8)
     grid[: len(marks)] = marks
     grid = np.ascontiguousarray(grid.reshape(rows, WIDTH).T)
-    size = table.shape[1]
-    full = np.vstack([table, np.arange(size, dtype=np.uint8)])  # padding keeps the state
-    composed = np.tile(np.arange(size, dtype=np.uint8), (rows, 1))
+    composed = np.zeros(rows, np.uint8)
     for column in grid:
-        composed = full[column[:, None], composed]
-    functions, which = np.unique(composed, axis=0, return_inverse=True)
-    ends = scan(which.ravel(), functions, start)
-    state = np.concatenate([[start], ends[:-1]]).astype(np.uint8)
+        composed = following[composed, column]
+    first = [start]
+    for function in functions[composed[:-1]].tolist():
+        first.append(function[first[-1]])
+    state = np.array(first, np.uint8)
     states = np.empty((WIDTH, rows), np.uint8)
     for k, column in enumerate(grid):
-        states[k] = state = full[column, state]
+        states[k] = state = table[column, state]
     return states.T.ravel()[: len(marks)]
 
 
+@lru_cache(maxsize=1)
+def openings() -> np.ndarray:
+    """Whether a symbol (column) starts a piece behind a state (row)."""
+    white = (BLANK, SPACE)
+    starts = np.zeros((8, 8), bool)
+    for state in range(8):
+        for symbol in range(8):
+            kind = OTHER if symbol in (SHORT, LONG) else symbol
+            if symbol == END or state == FRESH:
+                starts[state, symbol] = True
+            elif state in (ONE_MORE, TWO_MORE):
+                starts[state, symbol] = False
+            elif symbol in white:
+                starts[state, symbol] = state not in white
+            else:  # a blank before a word belongs to it
+                starts[state, symbol] = state != kind and state != BLANK
+    return starts
+
+
 def cuts(joined: str) -> np.ndarray:
     """Ascending offsets at which pieces start in texts that each end with PART."""
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -109,16 +146,11 @@ def cuts(joined: str) -> np.ndarray:
         for k, letter in enumerate(ending, 1):
             at = at[codes[at + k] == ord(letter)]
         marks[at] = SHORT if len(ending) == 1 else LONG
-    states = scan(marks, transitions(), FRESH)
-    before = np.concatenate([[FRESH], states[:-1]]).astype(np.uint8)
-    # A piece starts where the kind changes, but a blank before a word belongs to it.
-    kept = np.isin(before, [ONE_MORE, TWO_MORE]) | (before == BLANK) & ~spaces & (marks != END)
-    kind = np.where(spaces, SPACE, np.where(np.isin(marks, [SHORT, LONG]), OTHER, marks))
-    was = np.where(before == BLANK, SPACE, before)
-    starts = (was != kind) & ~kept
+    before = np.empty_like(marks)
+    before[0], before[1:] = FRESH, scan(marks, FRESH)[:-1]
+    starts = openings()[before, marks]
     # The last white space before a word parts from the run before it.
     starts[:-1] |= spaces[:-1] & ~spaces[1:] & (marks[1:] != END)
-    starts |= marks == END
     return np.flatnonzero(starts)
 
 
@@ -128,61 +160,24 @@ class ByteBpe:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             pairs = [line.split() for line in lines if line.strip()]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        # The pattern takes any text as one piece: only pair merging is left to do.
+        merger = tiktoken.Encoding("pairs", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.merge_pairs = merger.encode_ordinary
         self.seen: dict[str, list[int]] = {}
 
     def merge(self, piece: str) -> list[int]:
-        """Token ids of one piece: the adjacent pair of lowest rank merges first."""
+        """Token ids of one piece, remembered for the next time."""
         ids = self.seen.get(piece)
-        if ids is not None:
-            return ids
-        raw, ranks = piece.encode(), self.ranks
-        whole = ranks.get(raw)
-        if whole is not None:
-            ids = [whole]
-        elif len(raw) > 200:
-            ids = self._merge_long(raw)
-        else:
-            parts = [raw[i : i + 1] for i in range(len(raw))]
-            none = len(ranks)
-            pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-            while pairs and (least := min(pairs)) < none:
-                i = pairs.index(least)
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-                del pairs[i]
-                if i:
-                    pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
-                if i < len(pairs):
-                    pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
-            ids = [ranks[part] for part in parts]
-        if len(self.seen) >= REMEMBERED:
-            self.seen.clear()
-        if len(raw) <= 200:
-            self.seen[piece] = ids
+        if ids is None:
+            ids = self.merge_pairs(piece)
+            if len(self.seen) >= REMEMBERED:
+                self.seen.clear()
+            if len(piece) <= 100:
+                self.seen[piece] = ids
         return ids
 
-    def _merge_long(self, raw: bytes) -> list[int]:
-        """The same merges with a heap, for pieces where list edits would be slow."""
-        ranks, n = self.ranks, len(raw)
-        part = [raw[i : i + 1] for i in range(n)]
-        after, prior = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(ranks[raw[i : i + 2]], i, 2) for i in range(n - 1) if raw[i : i + 2] in ranks]
-        heapq.heapify(heap)
-        while heap:
-            _, i, size = heapq.heappop(heap)
-            j = after[i]
-            if part[i] is None or j == n or len(part[i]) + len(part[j]) != size:
-                continue
-            part[i], part[j] = part[i] + part[j], None
-            after[i] = k = after[j]
-            if k < n:
-                prior[k] = i
-            for a, b in ((prior[i], i), (i, k)):
-                if a >= 0 and b < n and (rank := ranks.get(part[a] + part[b])) is not None:
-                    heapq.heappush(heap, (rank, a, len(part[a]) + len(part[b])))
-        return [ranks[x] for x in part if x is not None]
-
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Token ids of each text, and for each piece the count of ids up to its end."""
         joined = PART.join(texts) + PART
