@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Shingles that take part in one vectorised MinHash step: bounds its memory.
-STEP = 4096
+#: Shingles that take part in one vectorised MinHash step: its table fits a CPU cache.
+STEP = 512
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -46,8 +46,8 @@ class MinHash:
         self.bands, self.rows = bands, rows
         draw = np.random.default_rng(7)
         size = bands * rows
-        self.flip = draw.integers(0, 2**64, size, np.uint64)
-        self.factor = draw.integers(0, 2**64, size, np.uint64) | np.uint64(1)
+        self.flip = draw.integers(0, 2**32, size, np.uint32)
+        self.factor = draw.integers(0, 2**32, size, np.uint32) | np.uint32(1)
 
     @classmethod
     def for_recall(cls, similarity: float, rows: int, missed: float) -> MinHash:
@@ -59,12 +59,13 @@ class MinHash:
         """One signed 64-bit key per band; empty for an empty set."""
         if not len(shingles):
             return np.empty(0, np.int64)
-        least = np.full(len(self.flip), np.iinfo(np.uint64).max)
-        for at in range(0, len(shingles), STEP):
-            part = shingles[at : at + STEP, None] ^ self.flip
+        least = np.full(len(self.flip), np.iinfo(np.uint32).max)
+        halves = (shingles >> np.uint64(32)).astype(np.uint32)  # CPUs multiply these in bulk
+        for at in range(0, len(halves), STEP):
+            part = halves[at : at + STEP, None] ^ self.flip
             part *= self.factor
             np.minimum(least, part.min(axis=0), out=least)
-        least ^= least >> np.uint64(31)
+        least = least.astype(np.uint64)
         keys = np.arange(1, self.bands + 1, dtype=np.uint64)
         for row in least.reshape(self.bands, self.rows).T:
             keys = (keys ^ row) * np.uint64(0xD6E8FEB86659FD93)
