@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from subscope.llm.scratch import documents
 
 #: A line that only states who holds the copyright.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright[^\p{L}\n]*(?:\(c\)|©|<|[0-9]{4})|\(c\)|©|all rights reserved)[^\n]*$"
+COPYRIGHT_LINE = r"^[^\p{L}]*(?:copyright[^\p{L}]*(?:\(c\)|©|<|[0-9]{4})|\(c\)|©|all rights reserved)"
 
 #: Spellings that count as equal in licence texts.
 SPELLINGS = {
@@ -26,19 +26,29 @@ SPELLINGS = {
     "authorisation": "authorization",
     "favour": "favor",
     "honour": "honor",
-    "copyright owner": "copyright holder",
     "http://": "https://",
     "©": "(c)",
     "&": " and ",
 }
 
 
-def canonical(text: Column) -> Column:
-    """Words of a licence text in lower case, one space apart."""
-    form = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+def canonical(line: Column) -> Column:
+    """Words of a line in lower case, one space apart; empty if it states a copyright."""
+    form = F.lower(line)
+    words = F.when(form.rlike(COPYRIGHT_LINE), "").otherwise(form)
     for spelling, usual in SPELLINGS.items():
-        form = F.replace(form, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
+        words = F.replace(words, F.lit(spelling), F.lit(usual))
+    return F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
+
+
+def canonical_lines(text: Column) -> Column:
+    """The canonical form of every line of a text."""
+    return F.transform(F.split(text, "\n"), canonical)
+
+
+def digest_of(lines: Column) -> Column:
+    """Digest of a text's canonical form, however its lines are broken."""
+    return F.sha2(F.array_join(F.array_remove(lines, ""), " "), 256)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -60,23 +70,19 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     equal canonical forms are reported under the first name.
     """
     digests = (
-        known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+        known.select("licence", digest_of(canonical_lines(F.col("text"))).alias("digest"))
         .where(F.col("digest") != F.sha2(F.lit(""), 256))
         .groupBy("digest")
         .agg(F.min("licence").alias("licence"))
     )
-    whole = docs.where(F.instr("text", "\n") > 0).select(
-        "doc_id", F.lit(None).cast("int").alias("line"), F.col("text").alias("part")
-    )
-    # A text of one line is a whole text.
-    lines = (
-        docs.select("doc_id", F.split("text", "\n").alias("parts"))
-        .select("doc_id", F.size("parts").alias("lines"), F.posexplode("parts").alias("line", "part"))
-        .select("doc_id", F.when(F.col("lines") > 1, F.col("line")).alias("line"), "part")
-    )
+    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), digest_of(F.col("lines")).alias("digest")))
+    single = F.transform("lines", lambda line, i: F.struct(i.alias("line"), F.sha2(line, 256).alias("digest")))
+    # The outer explode infers no filter, which would compute the digests twice.
+    parts = F.explode_outer(F.when(F.size("lines") > 1, F.concat(whole, single)).otherwise(whole))
     return (
-        lines.union(whole)
-        .select("doc_id", "line", F.sha2(canonical(F.col("part")), 256).alias("digest"))
+        lines.select("doc_id", parts.alias("part"))
+        .select("doc_id", "part.*")
         .join(digests, "digest")
         .select("doc_id", "line", "licence")
     )
