@@ -82,15 +82,17 @@ DAILY_METRICS = [
 
 def parse_matrix(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split responses into (parsed, quarantined) by whether the body parses
-    into a header with profile and day axes."""
+    into a header with profile, day and metric axes and readable days."""
     parsed = responses.withColumn("_b", F.from_json("body", MATRIX_BODY))
-    ok = (
-        F.col("_b").isNotNull()
-        & (F.size("_b.header") >= 2)
+    days = F.get("_b.header", F.lit(1))["rows"]
+    ok = F.coalesce(
+        (F.size("_b.header") >= 3)
         & F.col("_b.data").isNotNull()
+        & F.forall(days, lambda day: day.isNull() | day.try_cast("date").isNotNull()),
+        F.lit(False),
     )
     good = parsed.where(ok)
-    bad = parsed.where(~ok | F.col("_b").isNull()).drop("_b").withColumn(
+    bad = parsed.where(~ok).drop("_b").withColumn(
         "reason", F.lit("body does not parse as a metric matrix")
     )
     return good, bad
@@ -102,10 +104,10 @@ def matrix_long(responses: DataFrame) -> DataFrame:
     prof = good.select(
         "response_id",
         "requested_at",
-        F.col("_b.header")[2]["rows"][0].alias("metric"),
-        F.col("_b.header")[1]["rows"].alias("_days"),
+        F.get(F.get("_b.header", F.lit(2))["rows"], F.lit(0)).alias("metric"),
+        F.get("_b.header", F.lit(1))["rows"].alias("_days"),
         F.col("_b.data").alias("_data"),
-        F.posexplode(F.col("_b.header")[0]["rows"]).alias("_i", "_p"),
+        F.posexplode(F.get("_b.header", F.lit(0))["rows"]).alias("_i", "_p"),
     )
     cells = prof.select(
         "response_id",
@@ -122,7 +124,7 @@ def matrix_long(responses: DataFrame) -> DataFrame:
         F.col("_prof.id").alias("profile_id"),
         F.col("_prof.platform").alias("profile_platform"),
         "metric",
-        F.to_date("_day").alias("date"),
+        F.col("_day").try_cast("date").alias("date"),
         F.get(F.get(F.col("_data"), F.col("_i")), F.col("_j")).alias("value"),
     )
 

@@ -13,7 +13,7 @@ act AS (SELECT DISTINCT user_id, report_date FROM subscription_days WHERE closin
 r AS (
   SELECT cv.elig AS elig_month_end, cv.user_id,
     (year(cv.conv) * 12 + month(cv.conv)) - (year(cv.elig) * 12 + month(cv.elig)) AS mtp,
-    cv.conv IS NULL AND act.user_id IS NOT NULL AS grace
+    bool_and(cv.conv IS NULL) OVER (PARTITION BY cv.user_id, cv.elig) AND act.user_id IS NOT NULL AS grace
   FROM cv JOIN lastd ON lastd.me = cv.elig
   LEFT JOIN act ON act.user_id = cv.user_id AND act.report_date = lastd.ld
 ),

@@ -255,17 +255,24 @@ def roll_to_pay_conversion(spark: SparkSession, base: str) -> DataFrame:
         .distinct()
         .withColumn("_active", F.lit(1))
     )
+    # A user with a conversion on any subscription of the month is not in grace.
+    per_user = per_sub.groupBy("user_id", "elig_month_end").agg(
+        F.bool_or(F.col("conv_month_end").isNotNull()).alias("_converted"),
+        *[
+            F.max(F.coalesce((F.col("months_to_pay") == k).cast("int"), F.lit(0))).alias(f"conv_{k}")
+            for k in (0, 1, 2)
+        ],
+    )
     rows = (
-        per_sub.join(last_day, "elig_month_end")
+        per_user.join(last_day, "elig_month_end")
         .join(active_last, ["user_id", "_last"], "left")
         .select(
             "elig_month_end",
             "user_id",
-            *[
-                F.coalesce((F.col("months_to_pay") == k).cast("int"), F.lit(0)).alias(f"conv_{k}")
-                for k in (0, 1, 2)
-            ],
-            (F.col("conv_month_end").isNull() & F.col("_active").isNotNull())
+            "conv_0",
+            "conv_1",
+            "conv_2",
+            (~F.col("_converted") & F.col("_active").isNotNull())
             .cast("int")
             .alias("grace"),
         )

@@ -267,9 +267,13 @@ def read_table_stream(
 ) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files under ``folder``.
 
-    ``glob`` selects the files (default: the table's own file name, as in the
-    folders this library reads); every file is processed once per checkpoint.
+    The table is one file or a folder of part files.  ``glob`` selects other files
+    of ``folder`` instead; every file is processed once per checkpoint.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if glob is None and files.exists(path) and files.getFileStatus(path).isDirectory():
+        folder, glob = table_path(folder, name), "*.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option(
         "pathGlobFilter", glob or f"{name}.parquet"
     )

@@ -57,7 +57,9 @@ def run_hourly_signup_ingest(
     file writes a zero snapshot row.  Returns the number of micro-batches."""
     contacts = f"{job}/contacts"
     snapshots = f"{job}/snapshots"
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    if run_ts.tzinfo is None:  # else it would be read in the driver's own zone
+        run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
     ts_col = F.lit(run_ts).cast("timestamp")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -208,22 +210,16 @@ def run_daily_signup_counts(
     glob: str | None = None,
     max_files: int | None = None,
 ) -> int:
-    """Keep distinct (joined_date, e-mail) pairs of external sign-ups from
-    export files not processed before; each micro-batch recounts only the
-    days it touched, so rerunning a day replaces its row."""
+    """Keep distinct (joined_date, e-mail) pairs of external sign-ups; each
+    micro-batch recounts only the days it touched, so rerunning a day replaces
+    its row.  Pairs are distinct, so lines that arrive twice count once, and an
+    export file may be spread over several batches."""
     pairs_path = f"{job}/pairs"
     span_path = f"{job}/span"
-    files_path = f"{job}/files"
     days_path = f"{job}/days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_name").distinct()
-        done = read_batches(spark, files_path, before=batch_id)
-        if done is not None:
-            files = files.join(done, "file_name", "left_anti")
-        write_batch(files, files_path, batch_id)
-        fresh = batch.join(files, "file_name", "left_semi")
-        rows = signup_rows(fresh).where(F.col("event_ts").isNotNull())
+        rows = signup_rows(batch).where(F.col("event_ts").isNotNull())
         pairs = external(rows).select("joined_date", "email").distinct()
         span = rows.agg(F.min("joined_date").alias("lo"), F.max("joined_date").alias("hi"))
         write_batch(pairs, pairs_path, batch_id)
