@@ -1,171 +1,113 @@
-"""Daily lifecycle flags of partner capability grants.
-
-Each valid grant is expanded to one row per day from its creation day to its
-end (or the end of the analysis window), with timestamps read as New York wall
-clock.  Flags follow the subscription-lifecycle rules:
-
-* ``new_caps``: the grant was created that day; ``new_acquisition`` when it is
-  also the user's first grant ever;
-* ``reinstate``: a new grant, not the first, starting after a gap (> 0 days)
-  since the previous grant of that day's set ended; ``overlapping_reinstate``
-  when the gap is unknown or negative (a gap of exactly 0 is neither);
-* ``gross_add`` = new acquisition + reinstate;
-* ``terminated``: the grant ends that day; ``churn`` when no next grant
-  follows or it starts after a gap;
-* ``opening_active`` / ``closing_active``: active at the start / end of the day;
-* trial flags for free partner trials of a known length: eligible once the
-  trial length has passed or the next grant is a converted one that has
-  started, eligible-from-today on the first such day, converted-today on the
-  day a free trial ends into a converted grant.
-
-The window is bounded before exploding, so a grant never yields more rows
-than the days of the window; neighbour lookups run within (user, day), which
-holds a handful of grants.
+"""Daily lifecycle of partner capability grants.
+
+What a grant means for its user, such as a first grant or a return, depends on the
+user's whole history, also on grants that have ended.  So each grant is first set
+against that history, once, and only then spread over the days of the report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscope.functions.dates import BUSINESS_ZONE, as_date, zone_wall
-from subscope.functions.labels import segment_of
-from subscope.operators.ranking import rank_within
+from subscope.functions.dates import BUSINESS_ZONE, as_date, local_date
 from subscope.sources.tables import Tables
 
-WINDOW = ("2021-01-03", "2021-07-31")
-FREE = "FREE_ON_PARTNER"
-CONVERTED = "CONVERTED"
+WINDOW = ("2021-01-04", "2021-07-31")
+#: End of a grant that is still open.
+OPEN = "9999-12-31"
 
 
-def definition_type(name):
-    n = F.lower(F.trim(name))
+def partner_grants(grants: DataFrame) -> DataFrame:
+    """Valid partner grants with the business days on which they were created, start
+    and end; copies once."""
+    days = {"created": "created_timestamp", "start": "active_from", "end": "active_to"}
     return (
-        F.when(n.startswith("partner free"), FREE)
-        .when(n.startswith("partner converted"), CONVERTED)
-        .when(n.startswith("partner paid"), "PAID")
-        .otherwise("OTHER")
+        grants.where(F.col("capability_name").startswith("Partner"))
+        .where(F.col("active_to").isNull() | (F.col("active_to") >= F.col("active_from")))
+        .dropDuplicates(["user_capability_id"])
+        .withColumns({day: local_date(F.col(at), BUSINESS_ZONE) for day, at in days.items()})
+        .withColumn("end", F.coalesce("end", F.lit(OPEN).cast("date")))
     )
 
 
-def trial_months(name):
-    months = F.regexp_extract(F.lower(name), r"(\d+)\s*mo", 1)
-    return F.when(months != "", months.cast("int"))
+def last_end_by(grants: DataFrame) -> DataFrame:
+    """For each end day of a user, the last end among the grants created by then."""
+    moments = grants.select(
+        "user_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("created").alias("day"), F.col("end").alias("until")),
+                F.struct(F.col("end").alias("day"), F.col("end").alias("until")),
+            )
+        ).alias("at"),
+    ).select("user_id", "at.*")
+    so_far = Window.partitionBy("user_id").orderBy("day")
+    return (
+        moments.groupBy("user_id", "day")
+        .agg(F.max("until").alias("until"))
+        .select("user_id", F.col("day").alias("end"), F.max("until").over(so_far).alias("last_end"))
+    )
 
 
-def lifecycle(grants: DataFrame, profiles: DataFrame, window: tuple[str, str] = WINDOW) -> DataFrame:
-    lo, hi = as_date(window[0]), as_date(window[1])
-    g = grants.dropDuplicates(["user_capability_id"]).select(
-        "user_id",
-        "user_capability_id",
-        "capability_definition_id",
-        definition_type(F.col("capability_name")).alias("cap_type"),
-        trial_months(F.col("capability_name")).alias("trial_months"),
-        zone_wall(F.col("active_from"), BUSINESS_ZONE).alias("start_ts"),
-        zone_wall(F.col("active_to"), BUSINESS_ZONE).alias("end_ts"),
-        zone_wall(F.col("created_timestamp"), BUSINESS_ZONE).alias("created_ts"),
+def with_history(grants: DataFrame) -> DataFrame:
+    """Each grant with what the user's other grants say about it."""
+    order = Window.partitionBy("user_id").orderBy(
+        "created_timestamp", F.col("active_to").asc_nulls_last(), "user_capability_id"
     )
-    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
-    g = g.where(F.col("start_ts") <= F.coalesce("end_ts", far)).withColumns(
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    months = F.regexp_extract("capability_name", r"^Partner Free (\d+)mo", 1)
+    conversion = F.when(F.col("next_name").startswith("Partner Converted"), F.col("next_created"))
+    trial_end = F.add_months(F.col("start"), F.col("months"))
+    known = grants.withColumns(
         {
-            "start_d": F.to_date("start_ts"),
-            "end_d": F.to_date("end_ts"),
-            "created_d": F.to_date("created_ts"),
+            "earlier_end": F.max("end").over(earlier),
+            "next_created": F.lead("created").over(order),
+            "next_name": F.lead("capability_name").over(order),
+            "months": F.when(months != "", months.cast("int")),
         }
     )
-    # Position of each grant among the user's grants by creation; exact and
-    # spread over tasks even for an account holding very many grants.
-    g = rank_within(
-        g,
-        ["user_id"],
-        [F.col("created_ts").asc(), F.col("end_ts").asc_nulls_last(), F.col("user_capability_id").asc()],
-        "_grant_no",
-    )
-    first_day = F.greatest(F.col("created_d"), F.lit(lo))
-    last_day = F.least(F.coalesce(F.col("end_d"), F.lit(hi)), F.lit(hi))
-    days = g.where(first_day <= last_day).withColumn(
-        "day", F.explode(F.sequence(first_day, last_day))
-    )
-    w = Window.partitionBy("user_id", "day").orderBy(
-        "created_ts", F.col("end_ts").asc_nulls_last(), "user_capability_id"
-    )
-    prev_end = F.lag("end_d").over(w)
-    next_created = F.lead("created_d").over(w)
-    d = days.withColumns(
-        {
-            "_gap_prev": F.datediff(F.col("created_d"), prev_end),
-            "_has_prev": F.lag("user_capability_id").over(w).isNotNull(),
-            "_next_created": next_created,
-            "_next_type": F.lead("cap_type").over(w),
-            "_gap_next": F.datediff(next_created, F.col("end_d")),
-        }
+    return (
+        known.withColumn("conversion", F.when(F.col("months").isNotNull(), conversion))
+        .withColumn("eligible_from", F.when(F.col("months").isNotNull(), F.least(trial_end, "conversion")))
+        .join(last_end_by(grants), ["user_id", "end"], "left")
     )
-    new_caps = F.col("created_d") == F.col("day")
-    first_grant = F.col("_grant_no") == 1
-    terminated = F.col("end_d") == F.col("day")
-    midnight = F.col("day").cast("timestamp_ntz")
-    eligible = (
-        F.col("trial_months").isNotNull()
-        & (F.col("day") >= F.add_months(F.col("start_d"), F.coalesce("trial_months", F.lit(0))))
-    ) | ((F.col("_next_type") == CONVERTED) & (F.col("day") >= F.col("_next_created")))
-    flags = d.withColumns(
-        {
-            "new_caps": new_caps.cast("int"),
-            "new_acquisition": (new_caps & first_grant).cast("int"),
-            "reinstate": (new_caps & ~first_grant & (F.col("_gap_prev") > 0)).cast("int"),
-            "overlapping_reinstate": (
-                new_caps & ~first_grant & (F.col("_gap_prev").isNull() | (F.col("_gap_prev") < 0))
-            ).cast("int"),
-            "terminated": F.coalesce(terminated, F.lit(False)).cast("int"),
-            "churn": F.coalesce(
-                terminated & (F.col("_next_created").isNull() | (F.col("_gap_next") > 0)), F.lit(False)
-            ).cast("int"),
-            "opening_active": (
-                (midnight >= F.col("created_ts"))
-                & (F.col("end_ts").isNull() | (midnight <= F.col("end_ts")))
-            ).cast("int"),
-            "closing_active": (
-                (F.col("day") >= F.col("created_d"))
-                & (F.col("end_d").isNull() | (F.col("day") < F.col("end_d")))
-            ).cast("int"),
-            "trial_eligible": F.coalesce(eligible, F.lit(False)).cast("int"),
-            "converted_today": F.coalesce(
-                (F.col("cap_type") == FREE)
-                & terminated
-                & (F.col("_next_type") == CONVERTED)
-                & (F.col("_next_created") == F.col("day")),
-                F.lit(False),
-            ).cast("int"),
-        }
-    ).withColumn("gross_add", F.col("new_acquisition") + F.col("reinstate"))
-    per_grant = Window.partitionBy("user_capability_id").orderBy("day")
-    flags = flags.withColumn(
-        "eligible_from_today",
-        (
-            (F.col("trial_eligible") == 1)
-            & (F.coalesce(F.lag("trial_eligible").over(per_grant), F.lit(0)) == 0)
-        ).cast("int"),
+
+
+def lifecycle(grants: DataFrame, profiles: DataFrame, window: tuple[str, str] = WINDOW) -> DataFrame:
+    """One row per grant, segment of its user, and day from its creation to the end
+    of the window, with flags that are 0 or 1 and never null."""
+    first, last = (F.lit(as_date(day)) for day in window)
+    date, created, end = F.col("date"), F.col("created"), F.col("end")
+    begin = F.greatest(created, first)
+    days = (
+        with_history(partner_grants(grants))
+        .where(begin <= last)
+        .withColumn("date", F.explode(F.sequence(begin, last)))
     )
-    seg = profiles.select("user_id", segment_of(F.col("cord_status")).alias("segment")).distinct()
-    return flags.join(seg, "user_id", "left").select(
-        "day",
-        "user_id",
-        "segment",
+
+    def flag(condition: Column) -> Column:
+        return F.coalesce(condition.cast("int"), F.lit(0))
+
+    status = F.lower(F.trim("cord_status"))
+    segments = profiles.select("user_id", status.alias("segment")).where("segment <> ''").distinct()
+    is_new, is_back = F.col("earlier_end").isNull(), F.col("earlier_end") < created
+    return days.join(segments, "user_id", "left").select(
         "user_capability_id",
-        "capability_definition_id",
-        "cap_type",
-        "new_caps",
-        "new_acquisition",
-        "reinstate",
-        "overlapping_reinstate",
-        "gross_add",
-        "terminated",
-        "churn",
-        "opening_active",
-        "closing_active",
-        "trial_eligible",
-        "eligible_from_today",
-        "converted_today",
+        "date",
+        "segment",
+        "user_id",
+        "capability_name",
+        flag((date == created) & is_new).alias("new_acquisition"),
+        flag((date == created) & is_back).alias("reinstate"),
+        flag((date == created) & (F.col("earlier_end") > created)).alias("overlapping_reinstate"),
+        flag((date == created) & (is_new | is_back)).alias("gross_add"),
+        flag(date == end).alias("terminated"),
+        flag((date == end) & (F.col("last_end") <= end)).alias("churn"),
+        flag((created < date) & (date <= end)).alias("opening_active"),
+        flag((created <= date) & (date < end)).alias("closing_active"),
+        flag(date >= F.col("eligible_from")).alias("trial_eligible"),
+        flag((date == end) & (F.col("conversion") == end)).alias("trial_converted"),
     )
 
 

@@ -3,6 +3,7 @@ merging, lifecycle flags and social posts, checked against brute force."""
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import json
 import os
@@ -118,20 +119,63 @@ def test_intervals_merged_spread_over_tasks_matches_brute_force(spark):
     assert got == brute_spans(rows)
 
 
-def test_lifecycle_flag_invariants(spark, sf001):
-    df = lifecycle.capability_lifecycle_daily(spark, sf001)
-    bad = df.where(
-        ((F.col("new_acquisition") == 1) & (F.col("reinstate") == 1))
-        | ((F.col("reinstate") == 1) & (F.col("overlapping_reinstate") == 1))
-        | (F.col("gross_add") != F.col("new_acquisition") + F.col("reinstate"))
-        | ((F.col("churn") == 1) & (F.col("terminated") == 0))
-        | ((F.col("eligible_from_today") == 1) & (F.col("trial_eligible") == 0))
-        | ((F.col("converted_today") == 1) & (F.col("terminated") == 0))
-    )
-    assert bad.count() == 0
-    assert df.where("new_acquisition = 1").count() > 0
-    per_grant = df.groupBy("user_capability_id").agg(F.sum("eligible_from_today").alias("n"))
-    assert per_grant.where("n > 1").count() == 0
+FAR = dt.date(9999, 12, 31)
+NAMES = ["Partner Free 3mo", "Partner Free 1mo", "Partner Converted Monthly", "Partner Paid", "Staff Preview", None]
+
+
+def lifecycle_by_hand(grants, first, last):
+    """Flags per (grant, day) straight from each user's other grants."""
+    out = {}
+    valid = [g for g in grants if (g["name"] or "").startswith("Partner") and (g["end"] is None or g["end"] >= g["start"])]
+    for user in {g["user"] for g in valid}:
+        own = sorted((g for g in valid if g["user"] == user), key=lambda g: (g["created"], g["end"] or FAR, g["id"]))
+        for i, g in enumerate(own):
+            created, end = g["created"], g["end"] or FAR
+            ends = [x["end"] or FAR for x in own[:i]]
+            after = own[i + 1] if i + 1 < len(own) else None
+            converted = after["created"] if after and after["name"].startswith("Partner Converted") else None
+            trial = re.match(r"Partner Free (\d+)mo", g["name"])
+            eligible = None
+            if trial:
+                month = g["start"].month - 1 + int(trial[1])
+                year, month = g["start"].year + month // 12, month % 12 + 1
+                eligible = dt.date(year, month, min(g["start"].day, calendar.monthrange(year, month)[1]))
+                eligible = min(eligible, converted or eligible)
+            later = any(x["created"] <= end < (x["end"] or FAR) for x in own if x is not g)
+            day = max(created, first)
+            while day <= last:
+                new, back = day == created and not ends, day == created and bool(ends) and max(ends) < created
+                flags = (
+                    new, back, day == created and any(e > created for e in ends), new or back, day == end,
+                    day == end and not later, created < day <= end, created <= day < end,
+                    eligible is not None and day >= eligible, bool(trial) and day == end == converted,
+                )
+                out[g["id"], day] = tuple(map(int, flags))
+                day += dt.timedelta(1)
+    return out
+
+
+def test_lifecycle_flags_follow_the_users_history(spark):
+    draw, grants = random.Random(6), []
+    date = lambda: dt.date(2021, 1, 1) + dt.timedelta(draw.randrange(40))
+    for i in range(150):
+        start = date()
+        end = draw.choice([None, *(start + dt.timedelta(d) for d in (-1, 0, 1, 5, 9, 31))])
+        grants.append({"id": f"g{i:03}", "user": f"u{draw.randrange(40)}", "name": draw.choice(NAMES), "start": start, "end": end, "created": start})
+    noon = lambda day: day and dt.datetime(day.year, day.month, day.day, 17, tzinfo=dt.timezone.utc)
+    rows = [(g["id"], g["user"], g["name"], noon(g["start"]), noon(g["end"]), noon(g["created"])) for g in grants]
+    columns = "user_capability_id string, user_id string, capability_name string, active_from timestamp, active_to timestamp, created_timestamp timestamp"
+    profiles = spark.createDataFrame([("u1", " Cord Cutter"), ("u1", "cord cutter"), ("u2", " ")], "user_id string, cord_status string")
+    window = ("2021-01-04", "2021-03-20")
+    found = lifecycle.lifecycle(spark.createDataFrame(rows + rows[:5], columns), profiles, window).collect()
+    want = lifecycle_by_hand(grants, dt.date(2021, 1, 4), dt.date(2021, 3, 20))
+    assert {(r.user_capability_id, r.date): tuple(r)[5:] for r in found} == want and len(found) == len(want)
+    assert all(sum(flags[k] for flags in want.values()) for k in range(9))
+    assert {r.segment for r in found if r.user_id == "u1"} == {"cord cutter"} and {r.segment for r in found if r.user_id == "u2"} == {None}
+
+
+def test_returning_users_are_found(spark, sf001):
+    assert lifecycle.capability_lifecycle_daily(spark, sf001).where("reinstate = 1").count() > 0
 
 
 EMOJI = re.compile("[\U0001F000-\U0001FAFF☀-➿⬀-⯿︀-️‍]+")
