@@ -9,6 +9,8 @@ matrix is unpivoted with two ``posexplode`` calls - no driver-side loop.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,11 +100,13 @@ def parse_matrix(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def matrix_long(responses: DataFrame) -> DataFrame:
-    """One row per (response, profile index, day index) with the cell value."""
+def matrix_long(responses: DataFrame, *keep: str) -> DataFrame:
+    """One row per (response, profile index, day index) with the cell value, and
+    the response's columns named in ``keep``."""
     good, _ = parse_matrix(responses)
     prof = good.select(
         "response_id",
+        *keep,
         "requested_at",
         F.get(F.get("_b.header", F.lit(2))["rows"], F.lit(0)).alias("metric"),
         F.get("_b.header", F.lit(1))["rows"].alias("_days"),
@@ -111,6 +115,7 @@ def matrix_long(responses: DataFrame) -> DataFrame:
     )
     cells = prof.select(
         "response_id",
+        *keep,
         "requested_at",
         "metric",
         "_i",
@@ -120,6 +125,7 @@ def matrix_long(responses: DataFrame) -> DataFrame:
     )
     return cells.select(
         "response_id",
+        *keep,
         "requested_at",
         F.col("_prof.id").alias("profile_id"),
         F.col("_prof.platform").alias("profile_platform"),
@@ -137,6 +143,30 @@ def social_metrics_long(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def social_label_metrics_daily(
+    spark: SparkSession, base: str, labels: Sequence[str] | None = None
+) -> DataFrame:
+    """Daily metrics per profile for the posts of each campaign label.
+
+    A response covers the posts that carry its label; a later response restates a
+    figure, so the latest one counts, even where its cell is empty.  ``labels``
+    picks labels; by default all are reported.  Labels are never summed, as a post
+    may carry several."""
+    r = Tables(spark, base).social_responses.where(
+        (F.col("endpoint") == "aggregated-metrics") & F.col("label_id").isNotNull()
+    )
+    if labels is not None:
+        r = r.where(F.col("label_id").isin(list(labels)))
+    cells = matrix_long(r, "label_id").where(F.col("metric").isin(DAILY_METRICS))
+    latest = F.struct("requested_at", "response_id")
+    return cells.groupBy("label_id", "profile_id", "profile_platform", "date").agg(
+        *[
+            F.max_by("value", F.when(F.col("metric") == metric, latest)).alias(metric)
+            for metric in DAILY_METRICS
+        ]
+    )
+
+
 def metrics_wide(long: DataFrame) -> DataFrame:
     """One row per profile and day with the daily metrics as columns."""
     return (

@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from subscope.plans.social import matrix_long, parse_matrix
+from subscope.plans.social import matrix_long, parse_matrix, social_label_metrics_daily
 from subscope.plans.subscriptions import roll_to_pay_conversion
 from subscope.sources.tables import SCHEMAS
 from subscope.streaming.signups import daily_counts_result, run_daily_signup_counts
@@ -51,3 +51,23 @@ def test_grace_is_decided_per_user(spark, scratch):
     spark.createDataFrame([], SCHEMAS["viewer_profiles"]).write.parquet(f"{scratch}/viewer_profiles.parquet")
     total = roll_to_pay_conversion(spark, scratch).where("segment = 'TOTAL'").first()
     assert (total.eligible, total.conv_0, total.grace) == (2, 1, 1)
+
+
+def test_latest_figure_of_a_label_counts(spark, scratch):
+    def response(number, label, metric, value, hour):
+        profile = json.dumps({"id": "7", "platform": "fb"})
+        header = [{"type": "profile", "rows": [profile]}, {"type": "date", "rows": ["2021-03-01", "2021-03-02"]}, {"type": "metric", "rows": [metric]}]
+        known = {
+            "response_id": number, "platform": "fb", "endpoint": "aggregated-metrics", "label_id": label,
+            "requested_at": dt.datetime(2021, 3, 3, hour), "body": json.dumps({"header": header, "data": [[value, 1]]}),
+        }
+        return tuple(known.get(name) for name in SCHEMAS["social_responses"].fieldNames())
+
+    rows = [
+        response(1, "a", "interactions", 5, 8), response(2, "a", "interactions", 7, 9), response(3, "b", "interactions", 9, 8),
+        response(4, "a", "page_posts", 2, 8), response(5, "a", "page_posts", None, 8), response(6, None, "page_posts", 4, 8),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["social_responses"]).write.parquet(f"{scratch}/social_responses.parquet")
+    found = {(r.label_id, r.date.day): (r.interactions, r.page_posts) for r in social_label_metrics_daily(spark, scratch).collect()}
+    assert found == {("a", 1): (7, None), ("a", 2): (1, 1), ("b", 1): (9, None), ("b", 2): (1, None)}
+    assert social_label_metrics_daily(spark, scratch, ["b"]).count() == 2
