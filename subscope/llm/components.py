@@ -23,14 +23,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         .where("a is not null and b is not null and hi <> lo")
         .distinct()
     )
-    mark = _fingerprint(stars)
-    while True:
-        small = _small_star(_large_star(stars))
-        following = scratch.keep(small)
+    while not _settled(stars):
+        following = scratch.keep(_small_star(_large_star(stars)))
         scratch.drop(stars)
-        stars, last, mark = following, mark, _fingerprint(following)
-        if mark == last:
-            break
+        stars = following
     roots = stars.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
 
@@ -60,7 +56,10 @@ def _small_star(stars: DataFrame) -> DataFrame:
     return moved.union(least.select("hi", F.col("least").alias("lo"))).distinct()
 
 
-def _fingerprint(stars: DataFrame) -> tuple:
-    """Row count and order-free checksum: equal when a round changed nothing."""
-    checksum = F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
-    return tuple(stars.agg(F.count("*"), checksum).first())
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node is either a centre or tied to exactly one centre."""
+    ends = stars.select(F.col("hi").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        stars.select(F.col("lo").alias("node"), F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return nodes.where("below > 1 or (below = 1 and above = 1)").count() == 0
