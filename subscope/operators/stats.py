@@ -1,180 +1,111 @@
-"""Exact order statistics per group without holding a group in one task.
+"""Exact medians and means per group without holding a group in one task.
 
 ``percentile``/``median`` aggregates keep every distinct value of a group in
 one hash map in the final task.  For a handful of large groups (test arms,
 segments) that is one task per group holding all of its values.
 
-:func:`exact_median` instead works in two cheap passes:
-
-1. per group: the row count and two approximate quantiles just below and just
-   above the middle (``percentile_approx`` is a bounded-size sketch with a
-   rank error of at most ``n / accuracy``); this small table is stored with a
-   reliable checkpoint so recomputation cannot change it;
-2. per group: the number of values below the lower bracket and the sorted
-   values inside the bracket.  Only about ``6 n / accuracy`` values per group
-   reach the final task; partial aggregation happens on every mapper.
-
-The middle value(s) are then picked by rank from the bracket.  If the sketch
-ever violated its bound the job fails loudly instead of returning a wrong
-median.
+Here equal values are first reduced to one row with their count, which also
+folds the common ones (zero minutes, whole-year ages).  These rows are
+range-partitioned on (group, value), so a large group spans many tasks; counts
+per (group, partition) tell which partition holds the middle, and only that one
+is read again to find it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.session import checkpoint_root
 
-DEFAULT_ACCURACY = 10000
-# Largest group whose values one task may hold for Spark's own exact median.
-IN_TASK_LIMIT = 2_000_000
-# Most values the bracket of the middle may hold per group; the sketch
-# accuracy is raised with the group size so the bracket stays this small.
-BRACKET_LIMIT = 4_000_000
-
-
-def largest_group(vals: DataFrame, group_cols: list[str]) -> int:
-    """Row count of the largest group (a single number to the driver)."""
-    top = vals.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
 
 def exact_median(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    out_col: str = "median",
-    accuracy: int = DEFAULT_ACCURACY,
-    in_task_limit: int = IN_TASK_LIMIT,
-    bracket_limit: int = BRACKET_LIMIT,
+    df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median"
 ) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values
     for an even count; nulls ignored).  Returns ``group_cols + [out_col]`` for
-    groups with at least one non-null value.
-
-    Groups are measured first: when every group has at most
-    ``in_task_limit`` values, Spark's exact ``median`` aggregate is used (one
-    pass); otherwise the distributed bracket method below, with the sketch
-    accuracy raised so that a bracket holds about ``bracket_limit`` values at
-    most, however large the largest group grows."""
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    top = largest_group(vals, group_cols)
-    if top <= in_task_limit:
-        return vals.groupBy(*group_cols).agg(F.median("_v").cast("double").alias(out_col))
-    return bracket_median(vals, group_cols, out_col, bracket_accuracy(top, accuracy, bracket_limit))
-
-
-def bracket_accuracy(largest: int, accuracy: int, bracket_limit: int) -> int:
-    """Sketch accuracy for a largest group of ``largest`` values: at least
-    ``accuracy``, and high enough that the bracket (about ``6 n / accuracy``
-    values) stays within ``bracket_limit``."""
-    needed = -(-6 * largest // max(1, bracket_limit))
-    return int(min(max(accuracy, needed), 2**31 - 1))
-
-
-def bracket_median(
-    vals: DataFrame,
-    group_cols: list[str],
-    out_col: str = "median",
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Exact median of the non-null double column ``_v`` per group without
-    holding a group in one task (see the module description)."""
-    checkpoint_root(vals.sparkSession)
-    eps = 2.0 / accuracy
-    bounds = (
-        vals.groupBy(*group_cols)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias(
-                "_q"
-            ),
-        )
-        .select(*group_cols, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-        .checkpoint(eager=True)
-    )
-    v = vals.alias("_v")
-    b = bounds.alias("_b")
-    cond = reduce(
-        lambda x, y: x & y,
-        [F.col(f"_v.{c}").eqNullSafe(F.col(f"_b.{c}")) for c in group_cols],
-        F.lit(True),
-    )
-    joined = v.join(b, cond, "inner").select(
-        *[F.col(f"_b.{c}").alias(c) for c in group_cols],
-        F.col("_v._v").alias("_v"),
-        "_n",
-        "_lo",
-        "_hi",
-    )
-    picked = joined.groupBy(*group_cols, "_n").agg(
-        F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0)).alias("_below"),
-        F.sort_array(
-            F.collect_list(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")), F.col("_v")))
-        ).alias("_mid"),
-    )
-    k1 = F.floor((F.col("_n") + 1) / 2) - F.col("_below")
-    k2 = F.floor(F.col("_n") / 2) + 1 - F.col("_below")
-    ok = (k1 >= 1) & (k2 <= F.size("_mid"))
-    value = (F.get("_mid", (k1 - 1).cast("int")) + F.get("_mid", (k2 - 1).cast("int"))) / 2.0
-    return picked.select(
-        *group_cols,
-        F.when(ok, value)
-        .otherwise(F.raise_error(F.lit("exact_median: quantile bracket missed the middle")))
-        .cast("double")
-        .alias(out_col),
-    )
+    groups with at least one non-null value."""
+    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_value"))
+    parts, tally = _spread_counts(values.where("_value is not null"), group_cols)
+    return _middle(parts, tally, group_cols).withColumnRenamed("_median", out_col)
 
 
 def median_and_mean(
-    df: DataFrame,
-    group_cols: list[str],
-    metrics: dict[str, str],
-    means: bool = True,
-    in_task_limit: int = IN_TASK_LIMIT,
-    bracket_limit: int = BRACKET_LIMIT,
+    df: DataFrame, group_cols: list[str], metrics: dict[str, str], means: bool = True
 ) -> DataFrame:
     """Exact median (and mean) per group for several value columns at once.
 
     ``metrics`` maps a value column to the stem of its outputs
-    (``median_<stem>``, ``mean_<stem>``).  When every group fits the in-task
-    limit, medians and means come from one grouped pass; otherwise the columns
-    are unpivoted into one long table so a single distributed
-    :func:`bracket_median` pass serves all of them."""
+    (``median_<stem>``, ``mean_<stem>``).  The columns are unpivoted, so one
+    pass serves all of them.  A group whose values are all null keeps its row,
+    with null results."""
     cols = list(metrics)
+    keys = [*group_cols, "_metric"]
     wide = df.select(*group_cols, *[F.col(c).cast("double").alias(c) for c in cols])
-    mean_cols = [F.avg(c).alias(f"mean_{metrics[c]}") for c in cols] if means else []
-    top = largest_group(wide, group_cols)
-    if top <= in_task_limit:
-        return wide.groupBy(*group_cols).agg(
-            *[F.median(c).cast("double").alias(f"median_{metrics[c]}") for c in cols], *mean_cols
-        )
-    long = wide.unpivot(group_cols, cols, "_metric", "_value").where(F.col("_value").isNotNull())
-    med = bracket_median(
-        long.withColumnRenamed("_value", "_v"),
-        group_cols + ["_metric"],
-        "_median",
-        bracket_accuracy(top, DEFAULT_ACCURACY, bracket_limit),
+    parts, tally = _spread_counts(wide.unpivot(group_cols, cols, "_metric", "_value"), keys)
+    mean = F.try_divide(F.sum("_sum"), F.sum("_rows")).alias("_mean")
+    found = join_groups(tally.groupBy(*keys).agg(mean), _middle(parts, tally, keys), keys, "left")
+
+    def column(source: str, name: str) -> list:
+        return [
+            F.max(F.when(F.col("_metric") == c, F.col(source))).alias(f"{name}_{metrics[c]}")
+            for c in cols
+        ]
+
+    outputs = column("_median", "median") + (column("_mean", "mean") if means else [])
+    return found.groupBy(*group_cols).agg(*outputs)
+
+
+def _spread_counts(values: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Count equal values, ordered over partitions.
+
+    Returns the counts ``(keys, _value, _count, _part)`` and a table of one row
+    per (keys, partition) with its rows, their sum, the rows of the group in
+    earlier partitions and the group's size.  The counts are stored with a
+    reliable checkpoint, so a lost executor cannot deal them anew."""
+    spark = values.sparkSession
+    checkpoint_root(spark)
+    order = [F.col(c).asc_nulls_first() for c in [*keys, "_value"]]
+    parts = (
+        values.groupBy(*keys, "_value")
+        .agg(F.count("_value").alias("_count"))
+        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
-    med_wide = med.groupBy(*group_cols).pivot("_metric", cols).agg(F.first("_median"))
-    med_wide = med_wide.select(
-        *group_cols, *[F.col(c).alias(f"median_{metrics[c]}") for c in cols]
+    group = Window.partitionBy(*keys)
+    tally = (
+        parts.groupBy(*keys, "_part")
+        .agg(F.sum("_count").alias("_rows"), F.sum(F.col("_value") * F.col("_count")).alias("_sum"))
+        .withColumn("_before", F.sum("_rows").over(group.orderBy("_part")) - F.col("_rows"))
+        .withColumn("_size", F.sum("_rows").over(group))
     )
-    if not means:
-        return med_wide
-    avg = wide.groupBy(*group_cols).agg(*mean_cols)
-    return join_groups(avg, med_wide, group_cols, "left")
+    return parts, tally
+
+
+def _middle(parts: DataFrame, tally: DataFrame, keys: list[str]) -> DataFrame:
+    """``(keys, _median)`` of the groups that hold a value."""
+    lower, upper = F.expr("(_size + 1) div 2"), F.expr("_size div 2 + 1")
+    holding = tally.where(
+        (F.col("_before") < upper) & (F.col("_before") + F.col("_rows") >= lower) & (F.col("_rows") > 0)
+    ).select(*keys, "_part", "_before", "_size")
+    near = join_groups(parts, holding, [*keys, "_part"], "inner")
+    running = F.sum("_count").over(Window.partitionBy(*keys, "_part").orderBy("_value"))
+    near = near.withColumn("_last", F.col("_before") + running)
+
+    def value_at(rank):
+        held = rank.between(F.col("_last") - F.col("_count") + 1, F.col("_last"))
+        return F.max(F.when(held, F.col("_value")))
+
+    return near.groupBy(*keys).agg(((value_at(lower) + value_at(upper)) / 2).alias("_median"))
 
 
 def join_groups(left: DataFrame, right: DataFrame, group_cols: list[str], how: str) -> DataFrame:
     """Join two per-group tables on their (possibly null) group keys."""
-    cond = reduce(lambda a, b: a & b, [left[g].eqNullSafe(right[g]) for g in group_cols])
-    return left.join(right, cond, how).select(
-        *[left[c] for c in left.columns],
-        *[right[c] for c in right.columns if c not in group_cols],
+    right = right.withColumnsRenamed({g: f"_right_{g}" for g in group_cols})
+    cond = reduce(
+        lambda a, b: a & b, [left[g].eqNullSafe(right[f"_right_{g}"]) for g in group_cols]
     )
+    return left.join(right, cond, how).drop(*[f"_right_{g}" for g in group_cols])

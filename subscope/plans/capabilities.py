@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscope.operators.ranking import IN_TASK_LIMIT
 from subscope.plans.subscriptions import load_date
 from subscope.session import checkpoint_root
 from subscope.sources.tables import Tables
@@ -70,32 +69,21 @@ def capability_grants_current(spark: SparkSession, base: str) -> DataFrame:
     return merge_grants(None, Tables(spark, base).capability_grants)
 
 
-def merge_intervals(grants: DataFrame, in_task_limit: int = IN_TASK_LIMIT) -> DataFrame:
+def merge_intervals(grants: DataFrame) -> DataFrame:
     """Per user, maximal spans of overlapping or touching grant intervals.
 
     Classic gaps-and-islands: order each user's grants by start, carry the
     running maximum end of the earlier grants (open = later than any time);
     a grant starting after that maximum opens a new span.
 
-    Users are measured first.  When every user's grants fit one task, a
-    per-user window does the scan; otherwise :func:`_spans_by_prefix_scan`
-    spreads a large user's grants over many tasks."""
+    :func:`_spans_by_prefix_scan` spreads a large user's grants over many tasks."""
     g = (
         grants.where(F.col("active_to").isNull() | (F.col("active_to") >= F.col("active_from")))
         .select("user_id", "user_capability_id", "active_from", "active_to")
         .distinct()
         .withColumn("_end", F.coalesce("active_to", _far_future()))
     )
-    top = g.groupBy("user_id").count().agg(F.max("count")).first()[0]
-    if int(top or 0) <= in_task_limit:
-        w = Window.partitionBy("user_id").orderBy(*_grant_order())
-        prev_end = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        starts = g.withColumn(
-            "_new", F.when(prev_end.isNull() | (F.col("active_from") > prev_end), 1).otherwise(0)
-        ).withColumn("_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    else:
-        starts = _spans_by_prefix_scan(g)
-    return starts.groupBy("user_id", "_span").agg(
+    return _spans_by_prefix_scan(g).groupBy("user_id", "_span").agg(
         F.min("active_from").alias("span_start"),
         F.when(F.count(F.lit(1)) == F.count("active_to"), F.max("active_to")).alias("span_end"),
         F.countDistinct("user_capability_id").alias("grants"),

@@ -23,6 +23,7 @@ from subscope.functions.dates import (
     week_end_sunday,
 )
 from subscope.functions.text import path_level, query_param, query_param_count
+from subscope.operators.sinks import merge_into_partitions
 from subscope.sources.tables import Tables
 
 PRODUCT = "streamly_us"
@@ -267,16 +268,14 @@ def app_event_ingest_validated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_app_event_ingest(events: DataFrame, out_path: str) -> None:
-    """Write valid events partitioned by ``dt`` and quarantined events beside
-    them.  Partitions are replaced, not appended, so a rerun over the same
-    input adds no rows."""
+    """Merge valid events into a table partitioned by ``dt`` and quarantined
+    events into one beside it.  A day may arrive in several loads: its events are
+    kept once per ``uuid``, so a rerun over the same input adds no rows."""
     valid, invalid = validate_app_events(events)
     for df, name in ((valid, "events"), (invalid, "quarantine")):
-        # Dynamic overwrite per write: only the days present in this load are
-        # replaced, and the session's own setting is left as it was.
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "dt"
-        ).parquet(f"{out_path}/{name}")
+        merge_into_partitions(
+            events.sparkSession, f"{out_path}/{name}", df, "dt", lambda rows: rows.dropDuplicates(["uuid"])
+        )
 
 
 def weekly_viewers_by_platform(events: DataFrame, viewing: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from subscope.functions.dates import as_date, month_end, months_crossed, span_days, week_end_sunday
 from subscope.functions.labels import paid_or_free, plan_of_product, provider_label
 from subscope.functions.text import norm_email
-from subscope.operators.ranking import IN_TASK_LIMIT, rank_within
+from subscope.operators.ranking import rank_within
 from subscope.operators.stats import join_groups
 from subscope.plans.segments import TOTAL, monthly_viewing, user_segments, with_segment
 from subscope.sources.tables import Tables
@@ -427,36 +427,25 @@ def subscription_interval_gaps(spark: SparkSession, base: str) -> DataFrame:
     return interval_gaps(Tables(spark, base).subscription_days)
 
 
-def interval_gaps(subs: DataFrame, in_task_limit: int = IN_TASK_LIMIT) -> DataFrame:
+def interval_gaps(subs: DataFrame) -> DataFrame:
     """Subscription spans with the gap since the user's previous one.
 
-    Users are measured first: when every user's subscriptions fit one task a
-    ``lag`` window gives the previous span; otherwise each span is numbered
-    with :func:`rank_within` (spread over tasks) and joined to the span
-    numbered one before it, so an account with very many subscriptions is
-    not sorted in a single task."""
+    Each span is numbered within its user by :func:`rank_within` and joined to
+    the span numbered one before it, so an account with very many subscriptions
+    is not sorted in a single task."""
     spans = subs.groupBy("subscription_id", "user_id").agg(
         F.min("report_date").alias("first_day"), F.max("report_date").alias("last_day")
     )
-    top = spans.groupBy("user_id").count().agg(F.max("count")).first()[0]
-    if int(top or 0) <= in_task_limit:
-        w = Window.partitionBy("user_id").orderBy("first_day", "subscription_id")
-        with_prev = spans.withColumn("_prev_last", F.lag("last_day").over(w))
-    else:
-        ranked = rank_within(
-            spans,
-            ["user_id"],
-            [F.col("first_day").asc(), F.col("subscription_id").asc()],
-            "_rk",
-            in_task_limit=0,
-        )
-        prev = ranked.select(
-            F.col("user_id").alias("_p_user"),
-            (F.col("_rk") + 1).alias("_p_rk"),
-            F.col("last_day").alias("_prev_last"),
-        )
-        on = F.col("user_id").eqNullSafe(F.col("_p_user")) & (F.col("_rk") == F.col("_p_rk"))
-        with_prev = ranked.join(prev, on, "left")
+    ranked = rank_within(
+        spans, ["user_id"], [F.col("first_day").asc(), F.col("subscription_id").asc()], "_rk"
+    )
+    prev = ranked.select(
+        F.col("user_id").alias("_p_user"),
+        (F.col("_rk") + 1).alias("_p_rk"),
+        F.col("last_day").alias("_prev_last"),
+    )
+    on = F.col("user_id").eqNullSafe(F.col("_p_user")) & (F.col("_rk") == F.col("_p_rk"))
+    with_prev = ranked.join(prev, on, "left")
     gap = (F.datediff(F.col("first_day"), F.col("_prev_last")) - 1).cast("int")
     return with_prev.withColumn("gap_days", gap).withColumn(
         "reinstated", F.col("gap_days") > 0

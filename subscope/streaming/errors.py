@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subscope.functions.dates import floor_hour
 from subscope.sources.tables import read_table_stream
 from subscope.streaming.incremental import (
+    latest_per_key,
     read_batches,
     rows_with_keys,
     run_available,
@@ -31,8 +32,9 @@ def run_error_events_stream(
     """Read the event log as a stream and keep one row per error event
     (``uuid``) with its received hour and code.  After each micro-batch the
     (hour, code) pairs whose hour is finished - the stream's received time
-    has moved past its end - and that were not emitted before are appended to
-    ``<job>/hours``.
+    has moved past its end - are appended to ``<job>/hours``, once when the hour
+    ends and again when a file read later adds to it; :func:`finished_hours`
+    reads the latest count of each pair.
 
     Repeated uuids are exact copies with the same received time, so the
     de-duplication against earlier batches only reads stored rows of the
@@ -81,13 +83,17 @@ def run_error_events_stream(
 
         # Latest received time seen so far, as a scalar subquery.
         horizon = read_batches(spark, horizon_path).agg(F.max("received_timestamp")).scalar()
-        open_pairs = read_batches(spark, seen_path).select("hour_key", "code").distinct()
+        # Pairs of this batch count as open again: a late file corrects them.
+        seen = read_batches(spark, seen_path)
+        open_pairs = seen.groupBy("hour_key", "code").agg(F.max("batch_id").alias("latest"))
         emitted = read_batches(spark, hours_path, before=batch_id)
         if emitted is not None:
             done = emitted.select(hour_key.alias("hour_key"), "code")
             open_pairs = open_pairs.join(
                 done,
-                (open_pairs.hour_key == done.hour_key) & open_pairs.code.eqNullSafe(done.code),
+                (open_pairs.hour_key == done.hour_key)
+                & open_pairs.code.eqNullSafe(done.code)
+                & (open_pairs.latest < batch_id),
                 "left_anti",
             )
         closing = open_pairs.where(F.col("hour_key") * 3600 + 3600 <= F.unix_seconds(horizon))
@@ -110,6 +116,11 @@ def error_stream_result(spark: SparkSession, job: str) -> DataFrame:
     return error_counts(read_batches(spark, f"{job}/rows"))
 
 
+def finished_hours(spark: SparkSession, job: str) -> DataFrame:
+    """Latest count of every (hour_start, code) pair whose hour has ended."""
+    return latest_per_key(read_batches(spark, f"{job}/hours"), ["hour_start", "code"])
+
+
 def error_events_stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Error counts per received hour and code kept by the streaming job."""
     from subscope.session import scratch_path

@@ -100,8 +100,9 @@ def run_hourly_stream_counts(
     max_files: int | None = None,
 ) -> int:
     """Keep the sign-up rows that arrived in time, and after each micro-batch
-    emit the counts of every hour that is closed - no later export file can
-    still count for it - and was not emitted before.
+    emit the counts of every hour that is closed: no export file timed later can
+    still count for it.  An hour is emitted again when a file that was timed
+    earlier but read later adds to it; :func:`closed_hours` reads the latest.
 
     Stored rows are keyed by (file_name, line_no), so a replayed file adds
     nothing.  Each batch's rows are written sorted by hour, and a micro-batch
@@ -141,14 +142,19 @@ def run_hourly_stream_counts(
 
         # Latest file time seen so far, as a scalar subquery.
         horizon = read_batches(spark, horizon_path).agg(F.max("file_ts")).scalar()
-        open_hours = read_batches(spark, seen_path).select("hour_key").distinct()
+        # Hours of this batch count as open again: a late file corrects them.
+        seen = read_batches(spark, seen_path)
+        open_hours = seen.groupBy("hour_key").agg(F.max("batch_id").alias("latest"))
         emitted = read_batches(spark, hours_path, before=batch_id)
         if emitted is not None:
+            done = emitted.select(hour_key.alias("hour_key"))
             open_hours = open_hours.join(
-                emitted.select(hour_key.alias("hour_key")), "hour_key", "left_anti"
+                done,
+                (open_hours.hour_key == done.hour_key) & (open_hours.latest < batch_id),
+                "left_anti",
             )
         closing = open_hours.where(
-            F.col("hour_key") * 3600 + 3600 + LATENESS_SECONDS <= F.unix_seconds(horizon)
+            F.col("hour_key") * 3600 + 3600 + LATENESS_SECONDS < F.unix_seconds(horizon)
         )
         stored = rows_with_keys(read_batches(spark, rows_path), closing, "hour_key")
         write_batch(hourly_counts(stored), hours_path, batch_id)
@@ -161,6 +167,11 @@ def hourly_stream_result(spark: SparkSession, job: str) -> DataFrame:
     return hourly_counts(read_batches(spark, f"{job}/rows"))
 
 
+def closed_hours(spark: SparkSession, job: str) -> DataFrame:
+    """Latest counts of every closed hour."""
+    return latest_per_key(read_batches(spark, f"{job}/hours"), ["hour_start"])
+
+
 # ---------------------------------------------------------------------------
 # Approximate running distinct contacts per business day
 # ---------------------------------------------------------------------------

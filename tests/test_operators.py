@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from subscope.operators.ranking import ntile_within, rank_within
 from subscope.operators.relational import anti_join_null_safe, latest_per_key
-from subscope.operators.stats import bracket_accuracy, exact_median, median_and_mean
+from subscope.operators.stats import exact_median, median_and_mean
 
 
 def as_set(rows):
@@ -29,12 +29,11 @@ def skewed_rows(n: int, seed: int):
     return rows
 
 
-@pytest.mark.parametrize("seed,limit", [(1, 0), (2, 0), (3, 10**9)])
-def test_rank_within_matches_row_number(spark, seed, limit):
-    """limit 0 forces the distributed method, a large one the plain window."""
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_rank_within_matches_row_number(spark, seed):
     df = spark.createDataFrame(skewed_rows(3000, seed), "g string, v double, k string")
     order = [F.col("v").desc(), F.col("k").asc()]
-    got = rank_within(df, ["g"], order, "rk", "n", in_task_limit=limit)
+    got = rank_within(df, ["g"], order, "rk", "n")
     w = Window.partitionBy("g").orderBy(*order)
     want = df.withColumn("rk", F.row_number().over(w)).withColumn(
         "n", F.count(F.lit(1)).over(Window.partitionBy("g"))
@@ -42,11 +41,11 @@ def test_rank_within_matches_row_number(spark, seed, limit):
     assert as_set(got.collect()) == as_set(want.select(*got.columns).collect())
 
 
-@pytest.mark.parametrize("k,limit", [(4, 0), (10, 0), (10, 10**9)])
-def test_ntile_matches_sql_ntile(spark, k, limit):
+@pytest.mark.parametrize("k", [4, 10])
+def test_ntile_matches_sql_ntile(spark, k):
     df = spark.createDataFrame(skewed_rows(1234, 7), "g string, v double, k string")
     order = [F.col("v").asc(), F.col("k").asc()]
-    got = ntile_within(df, ["g"], order, k, "t", in_task_limit=limit)
+    got = ntile_within(df, ["g"], order, k, "t")
     want = df.withColumn("t", F.ntile(k).over(Window.partitionBy("g").orderBy(*order)))
     assert as_set(got.collect()) == as_set(want.select(*got.columns).collect())
 
@@ -54,17 +53,16 @@ def test_ntile_matches_sql_ntile(spark, k, limit):
 def test_ntile_small_groups(spark):
     df = spark.createDataFrame([("x", 1.0, "a"), ("x", 2.0, "b"), ("y", 1.0, "c")], "g string, v double, k string")
     got = {
-        r.k: r.t for r in ntile_within(df, ["g"], [F.col("v"), F.col("k")], 10, "t", in_task_limit=0).collect()
+        r.k: r.t for r in ntile_within(df, ["g"], [F.col("v"), F.col("k")], 10, "t").collect()
     }
     assert got == {"a": 1, "b": 2, "c": 1}
 
 
-@pytest.mark.parametrize("seed,limit", [(3, 0), (4, 0), (5, 0), (6, 10**9)])
-def test_exact_median_matches_statistics(spark, seed, limit):
-    """limit 0 forces the distributed bracket method, a large one Spark's own median."""
+@pytest.mark.parametrize("seed", [3, 4, 5, 6])
+def test_exact_median_matches_statistics(spark, seed):
     rows = skewed_rows(5001, seed) + [("single", 5.0, "s"), ("nulls", None, "n")]
     df = spark.createDataFrame(rows, "g string, v double, k string")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", in_task_limit=limit).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
     groups: dict = {}
     for g, v, _ in rows:
         if v is not None:
@@ -75,36 +73,29 @@ def test_exact_median_matches_statistics(spark, seed, limit):
         assert got[g] == pytest.approx(want[g], rel=1e-12, abs=1e-12)
 
 
-def test_exact_median_small_accuracy_still_exact(spark):
+def test_exact_median_of_repeated_values(spark):
     rows = [("g", float(i % 97), f"k{i}") for i in range(20000)]
     df = spark.createDataFrame(rows, "g string, v double, k string")
-    got = exact_median(df, ["g"], "v", accuracy=100, in_task_limit=0).collect()[0].median
+    got = exact_median(df, ["g"], "v").collect()[0].median
     assert got == statistics.median([r[1] for r in rows])
 
 
-def test_bracket_accuracy_grows_with_the_largest_group():
-    assert bracket_accuracy(1000, 10000, 4_000_000) == 10000
-    assert bracket_accuracy(10**12, 10000, 4_000_000) == 1_500_000
-    assert 6 * 10**12 / bracket_accuracy(10**12, 10000, 4_000_000) <= 4_000_000
-
-
-def test_exact_median_small_bracket_limit_still_exact(spark):
-    """A tiny bracket limit raises the sketch accuracy; the median stays exact."""
+def test_exact_median_spread_over_partitions(spark):
+    """Many distinct values span partitions; in another group 60 % are equal."""
     rnd = random.Random(11)
     rows = [("g", rnd.random() * 1000, f"k{i}") for i in range(20001)]
-    rows += [("h", float(i % 5), f"h{i}") for i in range(3000)]
+    rows += [("h", 0.0 if i % 5 < 3 else float(i), f"h{i}") for i in range(3000)]
+    rows += [("even", float(i), f"e{i}") for i in range(5000)]
     df = spark.createDataFrame(rows, "g string, v double, k string")
-    out = exact_median(df, ["g"], "v", accuracy=100, in_task_limit=0, bracket_limit=500)
-    got = {r.g: r.median for r in out.collect()}
-    for g in ("g", "h"):
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    for g in ("g", "h", "even"):
         assert got[g] == statistics.median([r[1] for r in rows if r[0] == g])
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_median_and_mean_wide(spark, limit):
+def test_median_and_mean_wide(spark):
     rows = [("a", 1.0, 10.0), ("a", 3.0, 30.0), ("b", 2.0, None)]
     df = spark.createDataFrame(rows, "g string, x double, y double")
-    out = median_and_mean(df, ["g"], {"x": "x", "y": "y"}, in_task_limit=limit)
+    out = median_and_mean(df, ["g"], {"x": "x", "y": "y"})
     got = {r.g: r.asDict() for r in out.collect()}
     assert got["a"]["median_x"] == 2.0 and got["a"]["mean_y"] == 20.0
     assert got["b"]["median_y"] is None and got["b"]["mean_x"] == 2.0

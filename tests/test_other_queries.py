@@ -12,6 +12,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from subscope.plans import capabilities, lifecycle, segments, social, subscriptions
@@ -96,12 +97,9 @@ def test_intervals_merged_edge_cases(spark):
     assert got == brute_spans(rows) == {
         ("u", t(1), t(8), 2), ("u", t(10), None, 2), ("v", t(3), t(4), 1), ("v", t(6), t(7), 1),
     }
-    spread = {tuple(r) for r in capabilities.merge_intervals(df, in_task_limit=0).collect()}
-    assert spread == got
 
 
 def test_intervals_merged_spread_over_tasks_matches_brute_force(spark):
-    """A limit of 0 forces the scan that splits a user over partitions."""
     rnd = random.Random(5)
     base = dt.datetime(2021, 1, 1)
     rows = []
@@ -115,7 +113,7 @@ def test_intervals_merged_spread_over_tasks_matches_brute_force(spark):
     df = spark.createDataFrame(
         rows, "user_id string, user_capability_id string, active_from timestamp, active_to timestamp"
     ).repartition(7)
-    got = {tuple(r) for r in capabilities.merge_intervals(df, in_task_limit=0).collect()}
+    got = {tuple(r) for r in capabilities.merge_intervals(df).collect()}
     assert got == brute_spans(rows)
 
 
@@ -230,11 +228,13 @@ def test_churn_rate_edge_cases(spark):
     }
 
 
-def test_interval_gaps_spread_matches_window(spark, sf001):
-    """A limit of 0 forces numbering spread over tasks plus a join to the
-    previous span; it must give the same gaps as the lag window."""
+def test_interval_gaps_match_lag_window(spark, sf001):
     subs = read_table(spark, sf001, "subscription_days")
-    plain = {tuple(r) for r in subscriptions.interval_gaps(subs).collect()}
-    spread = {tuple(r) for r in subscriptions.interval_gaps(subs, in_task_limit=0).collect()}
-    assert spread == plain
+    spans = subs.groupBy("subscription_id", "user_id").agg(
+        F.min("report_date").alias("first_day"), F.max("report_date").alias("last_day")
+    )
+    before = F.lag("last_day").over(Window.partitionBy("user_id").orderBy("first_day", "subscription_id"))
+    gap = (F.datediff("first_day", before) - 1).alias("gap")
+    plain = {tuple(r) for r in spans.select("*", gap, gap > 0).collect()}
+    assert {tuple(r) for r in subscriptions.interval_gaps(subs).collect()} == plain
     assert any(r[4] is not None for r in plain)

@@ -22,11 +22,16 @@ def test_app_event_ingest_rerun_adds_nothing(spark, sf001, scratch):
     assert first == valid
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.where(F.col("reason").isNull()).count() == 0
-    # A later load holding one day replaces that day only.
+    # Loads holding a part of one day leave the rest of it in place.
     days = [r.dt for r in spark.read.parquet(f"{out}/events").select("dt").distinct().collect()]
     one_day = sorted(days)[0]
     eventlog.write_app_event_ingest(events.where(F.col("dt") == one_day), out)
     assert spark.read.parquet(f"{out}/events").count() == first
+    halves = os.path.join(scratch, "halves")
+    for part in (0, 1):
+        eventlog.write_app_event_ingest(events.where(F.pmod(F.xxhash64("uuid"), F.lit(2)) == part), halves)
+    assert spark.read.parquet(f"{halves}/events").count() == first
+    assert spark.read.parquet(f"{halves}/quarantine").count() == quarantine.count()
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 

@@ -85,7 +85,7 @@ def test_hourly_counts_survive_restart(spark, sf001, feed_parts):
     assert all(final[h] == v for h, v in sent.items())
     kept = rows.where(F.col("event_ts").isNotNull() & F.col("on_time"))
     horizon = kept.agg(F.max("file_ts")).first()[0]
-    closed = {h for h in final if (horizon - h).total_seconds() >= 7200}
+    closed = {h for h in final if (horizon - h).total_seconds() > 7200}
     assert closed and closed == set(sent)
 
 
@@ -145,3 +145,21 @@ def test_error_stream_restart(spark, sf001, scratch):
     final = {(r.hour_start, r.code): r.errors for r in got}
     sent = {(r.hour_start, r.code): r.errors for r in finished.collect()}
     assert sent and all(final[k] == v for k, v in sent.items())
+
+
+def test_files_read_out_of_order_correct_closed_hours(spark, sf001, scratch):
+    """The last slice of each table is read first; closed hours still end up right."""
+    feed = split_table(sf001, "signup_feed", os.path.join(scratch, "parts"), 2, "file_name")[::-1]
+    landing, job = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    events = split_table(sf001, "app_events", os.path.join(scratch, "ev"), 2, "received_timestamp")[::-1]
+    for upto in (1, 2):
+        stage(feed, landing, upto)
+        stage(events, landing, upto)
+        stream.run_hourly_stream_counts(spark, landing, job, "signup_feed-*.parquet")
+        error_stream.run_error_events_stream(spark, landing, job + "-errors", "app_events-*.parquet")
+    final = {r.hour_start: (r.signups, r.contacts) for r in stream.hourly_stream_result(spark, job).collect()}
+    closed = {r.hour_start: (r.signups, r.contacts) for r in stream.closed_hours(spark, job).collect()}
+    assert min(final) in closed and all(final[h] == v for h, v in closed.items())
+    final = {(r.hour_start, r.code): r.errors for r in error_stream.error_stream_result(spark, job + "-errors").collect()}
+    ended = {(r.hour_start, r.code): r.errors for r in error_stream.finished_hours(spark, job + "-errors").collect()}
+    assert min(h for h, _ in final) in {h for h, _ in ended} and all(final[k] == v for k, v in ended.items())
