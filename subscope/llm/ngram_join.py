@@ -99,7 +99,7 @@ def first_of_each_group(docs: DataFrame, scratch: Scratch, **rule: int) -> DataF
     groups = ngram_components(nodes.select("doc_id", "text"), scratch, **rule)
     ids = nodes.select("doc_id", "id").distinct()
     order = F.struct(F.col("id").isNull(), "id", "doc_id")
-    groups = groups.where("n_shingles > 0").distinct().join(ids, "doc_id")
+    groups = scratch.keep(groups.where("n_shingles > 0").distinct().join(ids, "doc_id"))
     firsts = groups.groupBy("component_id").agg(F.min(order).alias("first"))
     later = groups.select("doc_id").join(
         firsts.select(F.col("first.doc_id").alias("doc_id")), "doc_id", "left_anti"
