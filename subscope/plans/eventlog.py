@@ -332,9 +332,7 @@ AD_PARAMS = {"ad_csid": "adCsid", "ad_profile": "adProfile", "ad_caid": "adCaid"
 
 def ad_params(sessions: DataFrame) -> DataFrame:
     q = F.col("api.request.headers.x_request_query_params")
-    return sessions.dropDuplicates(["event_id"]).select(
-        "*", *[query_param(q, p).alias(n) for n, p in AD_PARAMS.items()]
-    )
+    return sessions.select("*", *[query_param(q, p).alias(n) for n, p in AD_PARAMS.items()])
 
 
 def ad_request_params(spark: SparkSession, base: str) -> DataFrame:
@@ -346,7 +344,7 @@ def ad_request_params(spark: SparkSession, base: str) -> DataFrame:
         *AD_PARAMS,
         F.size(F.split(q, "&")).cast("int").alias("n_params"),
         (query_param_count(q, "product") > 1).alias("product_repeated"),
-    )
+    ).dropDuplicates(["event_id"])
 
 
 # Device families of the ad-profile and content-source parameters.
@@ -373,7 +371,9 @@ def ad_break_fill_hourly(spark: SparkSession, base: str) -> DataFrame:
         .otherwise(dev)
     )
     ts = F.timestamp_seconds(F.col("api.response.epoch"))
+    # Repeats go last, when only these few columns are left to shuffle.
     out = rows.select(
+        "event_id",
         format_in_zone(ts, "MM/dd/yy").alias("date"),
         format_in_zone(ts, "MM/dd/yy HH:00:00").alias("hour"),
         F.col("product").alias("brand"),
@@ -381,7 +381,7 @@ def ad_break_fill_hourly(spark: SparkSession, base: str) -> DataFrame:
         F.when(F.col("ad_count") == 0, 1).otherwise(0).alias("zero_breaks"),
         F.when(F.col("ad_count") > 0, 1).otherwise(0).alias("some_breaks"),
     ).where(F.col("brand").isNotNull() & F.col("device").isNotNull())
-    return out.groupBy("date", "hour", "brand", "device").agg(
+    return out.dropDuplicates(["event_id"]).groupBy("date", "hour", "brand", "device").agg(
         F.sum("zero_breaks").cast("long").alias("zero_breaks"),
         F.sum("some_breaks").cast("long").alias("some_breaks"),
     )

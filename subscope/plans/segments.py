@@ -516,6 +516,11 @@ def load_segments(profiles: DataFrame) -> DataFrame:
     )
 
 
+def write_segments(profiles: DataFrame, out_path: str) -> None:
+    """Store the loaded segment rows as a new table."""
+    load_segments(profiles).write.parquet(out_path)
+
+
 def clean_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (clean one-row-per-user profiles, quarantined rows of users with
     conflicting answers)."""

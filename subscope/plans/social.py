@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from subscope.functions.text import strip_emoji
 from subscope.operators.relational import latest_per_key
+from subscope.operators.sinks import append_new, merge_into_partitions
 from subscope.sources.tables import Tables
 
 MATRIX_BODY = T.StructType(
@@ -183,14 +184,20 @@ def social_metrics_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_social_metrics_daily(spark: SparkSession, base: str, table_path: str) -> None:
-    """Append the wide daily rows to the reporting table."""
-    social_metrics_daily(spark, base).write.mode("append").parquet(table_path)
+    """Merge the wide daily rows into the reporting table, partitioned by date.
+    Each profile and day keeps the row loaded last (``loaded_at``)."""
+    rows = social_metrics_daily(spark, base).withColumn("loaded_at", F.current_timestamp())
+    key = ["profile_id", "profile_platform", "date"]
+    merge_into_partitions(
+        spark, table_path, rows, "date", lambda held: latest_per_key(held, key, ["loaded_at"])
+    )
 
 
 def write_social_metrics_quarantine(spark: SparkSession, base: str, path: str) -> None:
+    """Keep metric responses whose body cannot be read; a rerun adds nothing."""
     r = Tables(spark, base).social_responses.where(F.col("endpoint") == "aggregated-metrics")
     _, bad = parse_matrix(r)
-    bad.write.mode("append").parquet(path)
+    append_new(bad, path, ["response_id"])
 
 
 def social_followers(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from subscope.plans import capabilities, eventlog, experiment, subscriptions
+from subscope.plans import capabilities, eventlog, experiment, segments, signups, social, subscriptions
 from subscope.sources.tables import read_table
 from tests.compare import compare_rows
 
@@ -93,3 +93,32 @@ def test_json_pages_keep_every_row(spark, scratch):
     assert ids == list(range(2500))
     write_json_pages(df.limit(10), out, page_rows=400)
     assert sum(sum(1 for _ in open(f)) for f in glob.glob(f"{out}/*.json")) == 10
+
+
+def test_repeated_writes_add_nothing(spark, sf001, scratch):
+    """Side tables and reports written twice hold each row once."""
+    tables = {name: os.path.join(scratch, name) for name in ("late", "daily", "bad", "sink", "snapshots")}
+    day = "2021-04-15"
+    feed = read_table(spark, sf001, "signup_feed")
+    contacts = signups.first_seen(signups.signup_rows(feed))
+    halves = [contacts.where(F.pmod(F.xxhash64("email"), F.lit(2)) == part) for part in (0, 1)]
+    signups.write_backfill(halves[0], day, tables["sink"], tables["snapshots"])
+    for _ in range(2):
+        signups.write_late_arrivals(spark, sf001, tables["late"])
+        social.write_social_metrics_daily(spark, sf001, tables["daily"])
+        social.write_social_metrics_quarantine(spark, sf001, tables["bad"])
+        signups.write_backfill(halves[1], day, tables["sink"], tables["snapshots"])
+    held = {name: spark.read.parquet(path) for name, path in tables.items()}
+    assert held["late"].count() == signups.signup_late_arrivals(spark, sf001).count()
+    assert held["daily"].count() == social.social_metrics_daily(spark, sf001).count()
+    assert held["bad"].count() == held["bad"].select("response_id").distinct().count()
+    assert held["sink"].count() == contacts.count()
+    # The last snapshot counts the whole sink, not only the contacts admitted last.
+    whole = signups.day_snapshot(contacts, day).first().daily_cumulative_email_count
+    assert held["snapshots"].agg(F.max("daily_cumulative_email_count")).first()[0] == whole
+
+
+def test_loaded_segments_are_stored(spark, sf001, scratch):
+    profiles = read_table(spark, sf001, "viewer_profiles")
+    segments.write_segments(profiles, f"{scratch}/segments")
+    assert spark.read.parquet(f"{scratch}/segments").count() == profiles.count()
