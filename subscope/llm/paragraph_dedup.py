@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from subscope.llm.blocks import blocks, links
 from subscope.llm.components import connected_components
+from subscope.llm.repeated_runs import repeated_runs
 from subscope.llm.scratch import Scratch, documents
 from subscope.llm.shingles import MinHash, set_digest, shingle_set, word_hashes
 
@@ -138,5 +139,11 @@ def repeated_paragraphs(
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that repeat across or within the documents."""
-    return repeated_paragraphs(documents(spark, folder), Scratch(spark, "paragraph-dedup"))
+    """Text that repeats across or within the documents.
+
+    Rows are near copies of whole lines, and stretches of repeated words wherever
+    they stand (see ``repeated_runs``).  The two can overlap: what goes is the union
+    of the spans marked ``removed``.
+    """
+    docs, scratch = documents(spark, folder), Scratch(spark, "paragraph-dedup")
+    return repeated_paragraphs(docs, scratch).unionByName(repeated_runs(docs, scratch))

@@ -1,0 +1,145 @@
+"""Word sequences that occur more than once, wherever they stand in a text.
+
+A sequence of ``min_words`` words always holds one of the fingerprints that
+winnowing selects: half as many words, whose hash is the least of its surroundings.
+Equal sequences select equal fingerprints, so only sequences around a repeated
+fingerprint are compared, and none that repeats is left out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from subscope.llm.characters import code_points
+from subscope.llm.scratch import Scratch
+from subscope.llm.shingles import shingles, word_hashes
+
+#: Odd factor that tells the first half of a sequence from the second.
+FACTOR = np.uint64(0xD6E8FEB86659FD93)
+
+
+def sliding(extreme: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """Minimum or maximum of every ``size`` neighbours."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = extreme(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def winnow(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes that are the least of some ``size`` neighbours, with their counts."""
+    least = sliding(np.minimum, hashes, size)
+    edge = np.zeros(size - 1, hashes.dtype)
+    chosen = sliding(np.maximum, np.concatenate([edge, least, edge]), size) == hashes
+    return np.unique(hashes[chosen], return_counts=True)
+
+
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and line number of every word that ``word_hashes`` has."""
+    points = code_points(text)
+    inside = np.concatenate([[False], (points != 32) & ((points < 9) | (points > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2], np.searchsorted(np.flatnonzero(points == 10), edges[::2])
+
+
+def repeated_runs(docs: DataFrame, scratch: Scratch, min_words: int = 20) -> DataFrame:
+    """Stretches of ``docs(doc_id, text)`` made of word sequences that repeat.
+
+    Every ``min_words`` successive words that occur more than once, in any text and
+    across line breaks, are in a stretch; case (A-Z) and white space don't count.
+    Returns ``(doc_id, paragraph, start, end, passage_doc, passage_paragraph,
+    n_copies, removed)``: the line where the stretch starts, its code points (end
+    exclusive), the document and line where its first words occur first, how often
+    its most frequent sequence occurs, and whether it is a later occurrence.  One
+    that overlaps the first occurrence belongs to it.  Order is by doc_id, then
+    place; a null doc_id comes last.
+    """
+    half = (min_words + 1) // 2
+    apart = min_words - half
+
+    def fingerprints(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            sizes, keys, counts = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for text in frame["text"]:
+                hashes = word_hashes(text)
+                found = winnow(shingles(hashes, half), apart + 1) if len(hashes) >= min_words else ([], [])
+                sizes.append(len(found[0]))
+                if sizes[-1]:
+                    keys.append(found[0])
+                    counts.append(found[1])
+            yield pd.DataFrame(
+                {
+                    "doc_id": frame["doc_id"].astype("Int64").repeat(sizes).array,
+                    "key": np.concatenate(keys).view(np.int64),
+                    "n": np.concatenate(counts),
+                }
+            )
+
+    def sequences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for doc_id, body, text, wanted in zip(frame["doc_id"].astype("Int64"), frame["body"], frame["text"], frame["wanted"]):
+                hashes = word_hashes(text)
+                if len(hashes) < min_words:
+                    continue
+                halves = shingles(hashes, half)
+                near = sliding(np.maximum, np.isin(halves, np.asarray(wanted, np.int64).view(np.uint64)), apart + 1)
+                word = np.flatnonzero(near)
+                start, end, line = word_places(text)
+                whole = halves[word] * FACTOR + halves[word + apart]
+                yield pd.DataFrame(
+                    {
+                        "doc_id": pd.array([doc_id], "Int64").repeat(len(word)),
+                        "body": body,
+                        "word": word,
+                        "start": start[word],
+                        "end": end[word + min_words - 1],
+                        "paragraph": line[word],
+                        "key": whole.view(np.int64),
+                    }
+                )
+
+    docs = docs.select("doc_id", "text").where("text is not null")
+    marks = scratch.keep(docs.mapInPandas(fingerprints, "doc_id long, key long, n long"))
+    common = marks.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
+    wanted = marks.join(common, "key").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("key").alias("wanted"))
+    found = scratch.keep(
+        docs.join(wanted, F.col("of").eqNullSafe(F.col("doc_id")))
+        .select("doc_id", F.xxhash64("text").alias("body"), "text", "wanted")
+        .mapInPandas(
+            sequences, "doc_id long, body long, word int, start int, end int, paragraph int, key long"
+        )
+    )
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "word", "body", "paragraph")
+    repeated = found.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("body") == F.col("first.body"))
+    in_text = Window.partitionBy("doc_id", "body").orderBy("word")
+    before = F.lag(F.struct("word", "removed", "first.doc_id")).over(in_text)
+    follows = (
+        (F.col("word") - before["word"] <= 1)
+        & (F.col("removed") == before["removed"])
+        & F.col("first.doc_id").eqNullSafe(before["doc_id"])
+    )
+    return (
+        found.join(repeated, "key")
+        .withColumn("removed", ~(same_text & (F.col("word") - F.col("first.word") < min_words)))
+        .withColumn("opens", F.when(follows, 0).otherwise(1))
+        .withColumn("stretch", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "body", "stretch", "removed", F.col("first.doc_id").alias("passage_doc"))
+        .agg(
+            F.min("paragraph").alias("paragraph"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min_by("first.paragraph", "word").alias("passage_paragraph"),
+            F.max("copies").alias("n_copies"),
+        )
+        .select(
+            "doc_id", "paragraph", "start", "end", "passage_doc", "passage_paragraph", "n_copies", "removed"
+        )
+    )

@@ -15,14 +15,8 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Sorted distinct hashes of ``width``-word shingles.
-
-    Fewer words make one shingle of the whole sequence; no words make none.
-    """
-    width = min(width, len(hashes))
-    if not width:
-        return np.empty(0, np.uint64)
+def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` neighbours of at least as many hashes, in order."""
     size = len(hashes) - width + 1
     mixed = np.full(size, width, np.uint64)
     for k in range(width):
@@ -30,7 +24,16 @@ def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    return mixed
+
+
+def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Sorted distinct hashes of ``width``-word shingles.
+
+    Fewer words make one shingle of the whole sequence; no words make none.
+    """
+    width = min(width, len(hashes))
+    return np.unique(shingles(hashes, width)) if width else np.empty(0, np.uint64)
 
 
 def set_digest(shingles: np.ndarray) -> int:

@@ -1,0 +1,63 @@
+"""Repeated word sequences against a count of every sequence."""
+
+from collections import defaultdict
+
+from subscope.llm.paragraph_dedup import document_passages
+from subscope.llm.repeated_runs import repeated_runs
+from subscope.llm.scratch import Scratch
+from tests.llm.helpers import docs, prose
+
+
+def covered(rows, size=20):
+    """Characters of non-blank text inside sequences that repeat, and inside later occurrences."""
+    places = defaultdict(list)
+    for doc_id, text in rows:
+        at, words = 0, []
+        for word in (text or "").split():
+            at = text.index(word, at)
+            words.append((at, at + len(word), word.lower()))
+            at += len(word)
+        for k in range(len(words) - size + 1):
+            places[tuple(w for _, _, w in words[k : k + size])].append((doc_id, k, words[k][0], words[k + size - 1][1]))
+    repeats, later = set(), set()
+    for found in places.values():
+        first = min(found)
+        for doc_id, k, start, end in found if len(found) > 1 else []:
+            repeats |= {(doc_id, c) for c in range(start, end)}
+            if doc_id != first[0] or k - first[1] >= size:
+                later |= {(doc_id, c) for c in range(start, end)}
+    return repeats, later
+
+
+def sample():
+    passage, short = prose(1, 50), prose(2, 20)
+    rows = [(i, " ".join(prose(10 + i, 70) + passage + prose(40 + i, 90))) for i in range(6)]
+    rows += [(10, "\n".join(" ".join(passage[k : k + 8]) for k in range(0, 50, 8)))]
+    rows += [(11 + i, " ".join(prose(80 + i, 33 + i) + short + prose(90 + i, 30))) for i in range(5)]
+    rows += [(20, " ".join(prose(3, 30) + short[:19])), (21, "Ünïcode 😀\r\n" + " ".join(short).upper())]
+    rows += [(22, "so " * 90), (23, ""), (24, " ".join(prose(4, 40) * 3)), (25, " ".join(passage[10:] + short))]
+    return rows
+
+
+def test_every_repeated_sequence_is_covered(spark):
+    rows = sample()
+    found = repeated_runs(docs(spark, [*rows, (26, None)]), Scratch(spark, "test")).collect()
+    spans = [{(r.doc_id, c) for c in range(r.start, r.end)} for r in found]
+    repeats, later = covered(rows)
+    assert set().union(*spans) == repeats
+    assert set().union(*(s for s, r in zip(spans, found) if r.removed)) == later
+    inner = [r for r in found if r.doc_id == 10]
+    assert [(r.paragraph, r.passage_doc, r.passage_paragraph, r.n_copies, r.removed) for r in inner] == [(0, 0, 0, 8, True)]
+
+
+def test_passage_inside_longer_lines(spark, tmp_path):
+    docs(spark, sample()).write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_passages(spark, str(tmp_path)).where("removed").collect()
+    assert {1, 2, 3, 4, 5, 10, 12, 13, 14, 15} <= {r.doc_id for r in found}
+
+
+def test_repeated_rows_and_null_ids(spark):
+    text = " ".join(prose(5, 30))
+    found = repeated_runs(docs(spark, [(1, text), (1, text), (None, "x " + text)]), Scratch(spark, "test")).collect()
+    assert sorted((str(r.doc_id), r.start, r.n_copies, r.removed) for r in found) == [("1", 0, 3, False), ("None", 2, 3, True)]
+    assert repeated_runs(docs(spark, []), Scratch(spark, "test")).count() == 0
