@@ -12,6 +12,8 @@ are looked up with built-in array functions, never a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -402,3 +404,52 @@ def write_ad_break_fill_pages(
 ) -> None:
     """Write the hourly ad-break fill report as JSON pages."""
     write_json_pages(ad_break_fill_hourly(spark, base), out_path, page_rows)
+
+
+#: Days before yesterday that its errors are compared with.
+BASELINE_DAYS = 28
+
+
+def days_before(now: dt.datetime | str, first: int, last: int) -> tuple[dt.datetime, dt.datetime]:
+    """UTC range of whole days counted back from the day of ``now``, from the start of
+    the ``first`` to the end of the ``last``; ``(1, 1)`` is yesterday."""
+    if isinstance(now, str):
+        now = dt.datetime.fromisoformat(now)
+    if now.tzinfo is None:
+        now = now.replace(tzinfo=dt.timezone.utc)
+    today = now.astimezone(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+    return today - dt.timedelta(first), today - dt.timedelta(last - 1)
+
+
+def error_surge(events: DataFrame, now: dt.datetime | str) -> DataFrame:
+    """Yesterday's errors and affected users per code and platform, with the daily
+    average of the 28 days before and their ratio (null without earlier errors)."""
+    start, _ = days_before(now, BASELINE_DAYS + 1, 1)
+    yesterday, end = days_before(now, 1, 1)
+    received = F.col("received_timestamp")
+    errors = (
+        events.where((F.col("type") == "error") & (received >= F.lit(start)) & (received < F.lit(end)))
+        .select(
+            "uuid",
+            F.col("payload.code").alias("code"),
+            F.lower(F.trim("session.platform")).alias("platform"),
+            F.col("session.userId").alias("user_id"),
+            (received >= F.lit(yesterday)).alias("recent"),
+        )
+        .dropDuplicates(["uuid"])
+    )
+    # One row per user first, so that no group's users meet in one task.
+    users = errors.groupBy("code", "platform", "user_id").agg(
+        F.count_if("recent").alias("recent"), F.count("*").alias("all")
+    )
+    counts = users.groupBy("code", "platform").agg(
+        F.sum("recent").alias("errors"),
+        F.count_if((F.col("recent") > 0) & F.col("user_id").isNotNull()).alias("users"),
+        ((F.sum("all") - F.sum("recent")) / BASELINE_DAYS).alias("baseline_daily"),
+    )
+    return counts.withColumn("ratio", F.try_divide("errors", "baseline_daily"))
+
+
+def error_surge_daily(spark: SparkSession, base: str, now: dt.datetime | str = "2021-05-02T08:30:00") -> DataFrame:
+    """Yesterday's app errors against the four weeks before."""
+    return error_surge(Tables(spark, base).app_events, now)

@@ -690,6 +690,57 @@ def ab_control_before_after(spark: SparkSession, base: str) -> DataFrame:
     return _engagement_stats(ctrl.withColumn("test_group", F.lit("control")))
 
 
+#: Standard errors on either side of an effect that hold it with 95 % confidence.
+CONFIDENCE = 1.96
+
+
+def effects(values: DataFrame, control: str = "control") -> DataFrame:
+    """Mean of every arm against the control group, with confidence bounds.
+
+    ``values`` has test_group, metric and value, one row per user of a group.  Size,
+    mean and variance come from one pass of partial sums.  Without control users the
+    effect is null; with fewer than two users on either side the bounds are."""
+    stats = values.groupBy("test_group", "metric").agg(
+        F.count("value").alias("users"), F.avg("value").alias("mean"), F.var_samp("value").alias("variance")
+    )
+    held = stats.where(F.col("test_group") == control).select(
+        "metric",
+        F.col("users").alias("control_users"),
+        F.col("mean").alias("control_mean"),
+        F.col("variance").alias("control_variance"),
+    )
+    effect = F.col("mean") - F.col("control_mean")
+    error = F.sqrt(F.col("variance") / F.col("users") + F.col("control_variance") / F.col("control_users"))
+    return stats.where(F.col("test_group") != control).join(held, "metric", "left").select(
+        "test_group",
+        "metric",
+        "users",
+        F.coalesce("control_users", F.lit(0)).alias("control_users"),
+        F.col("mean").alias("arm_mean"),
+        "control_mean",
+        effect.alias("effect"),
+        error.alias("std_error"),
+        (effect - CONFIDENCE * error).alias("ci_low"),
+        (effect + CONFIDENCE * error).alias("ci_high"),
+    )
+
+
+def ab_ad_load_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Effect of each arm on daily minutes and on retention against control."""
+    t = Tables(spark, base)
+    per_user = _engagement_per_user(t.subscription_days, t.viewing_days)
+    retained = active_on(t.subscription_days, T2).withColumn("retained", F.lit(1.0))
+    changes = per_user.join(retained, "user_id", "left").select(
+        "user_id",
+        *[(F.col(f"{m}_post") - F.col(f"{m}_pre")).alias(m) for m in _METRICS],
+        F.coalesce("retained", F.lit(0.0)).alias("retained"),
+    )
+    arms = user_arms(t.ab_assignment, t.viewing_days)
+    # A user without an arm is in the control group.
+    groups = changes.join(arms, "user_id", "left").fillna("control", ["test_group"])
+    return effects(groups.unpivot("test_group", [*_METRICS, "retained"], "metric", "value"))
+
+
 def _observed_span_minutes(viewing: DataFrame, lo: str, hi: str, tag: str) -> DataFrame:
     """Per user with viewing in ``lo..hi``: minutes per day of the user's own
     observed span (first to last viewing date, inclusive)."""

@@ -74,9 +74,24 @@ def with_history(grants: DataFrame) -> DataFrame:
     )
 
 
-def lifecycle(grants: DataFrame, profiles: DataFrame, window: tuple[str, str] = WINDOW) -> DataFrame:
-    """One row per grant, segment of its user, and day from its creation to the end
-    of the window, with flags that are 0 or 1 and never null."""
+#: Flags of a grant on a day.
+FLAGS = [
+    "new_acquisition",
+    "reinstate",
+    "overlapping_reinstate",
+    "gross_add",
+    "terminated",
+    "churn",
+    "opening_active",
+    "closing_active",
+    "trial_eligible",
+    "trial_converted",
+]
+
+
+def grant_days(grants: DataFrame, window: tuple[str, str] = WINDOW) -> DataFrame:
+    """One row per grant and day from its creation to the end of the window, with flags
+    that are 0 or 1 and never null."""
     first, last = (F.lit(as_date(day)) for day in window)
     date, created, end = F.col("date"), F.col("created"), F.col("end")
     begin = F.greatest(created, first)
@@ -89,15 +104,15 @@ def lifecycle(grants: DataFrame, profiles: DataFrame, window: tuple[str, str] =
     def flag(condition: Column) -> Column:
         return F.coalesce(condition.cast("int"), F.lit(0))
 
-    status = F.lower(F.trim("cord_status"))
-    segments = profiles.select("user_id", status.alias("segment")).where("segment <> ''").distinct()
     is_new, is_back = F.col("earlier_end").isNull(), F.col("earlier_end") < created
-    return days.join(segments, "user_id", "left").select(
+    first_eligible = F.when(F.col("eligible_from").isNotNull(), F.greatest(created, "eligible_from"))
+    return days.select(
         "user_capability_id",
         "date",
-        "segment",
         "user_id",
         "capability_name",
+        "start",
+        flag(date == first_eligible).alias("trial_eligible_today"),
         flag((date == created) & is_new).alias("new_acquisition"),
         flag((date == created) & is_back).alias("reinstate"),
         flag((date == created) & (F.col("earlier_end") > created)).alias("overlapping_reinstate"),
@@ -111,6 +126,15 @@ def lifecycle(grants: DataFrame, profiles: DataFrame, window: tuple[str, str] =
     )
 
 
+def lifecycle(grants: DataFrame, profiles: DataFrame, window: tuple[str, str] = WINDOW) -> DataFrame:
+    """:func:`grant_days` for every survey segment of the grant's user."""
+    status = F.lower(F.trim("cord_status"))
+    segments = profiles.select("user_id", status.alias("segment")).where("segment <> ''").distinct()
+    return grant_days(grants, window).join(segments, "user_id", "left").select(
+        "user_capability_id", "date", "segment", "user_id", "capability_name", *FLAGS
+    )
+
+
 def capability_lifecycle_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily lifecycle flags of partner capability grants per user."""
     t = Tables(spark, base)

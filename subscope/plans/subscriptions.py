@@ -49,19 +49,7 @@ def labelled_days(subs: DataFrame) -> DataFrame:
 def unified_subscription_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily subscription fact with derived labels and the previous day's
     cancelled flag."""
-    return unified_daily(Tables(spark, base).subscription_days)
-
-
-def unified_daily(subs: DataFrame) -> DataFrame:
-    # Exact repeats are removed inside the subscription's own partition: the
-    # window below needs rows clustered by subscription anyway, so one shuffle
-    # on the subscription id serves both (a subscription holds at most a few
-    # rows per day, so no partition grows hot).
-    rows = labelled_days(subs.repartition("subscription_id").distinct())
-    w = Window.partitionBy("subscription_id").orderBy("report_date")
-    prev_day = F.lag("report_date").over(w)
-    prev_cancel = F.lag("cancelled_subs_ind").over(w)
-    return rows.select(
+    return unified_daily(Tables(spark, base).subscription_days).select(
         "subscription_id",
         "report_date",
         "user_id",
@@ -72,12 +60,24 @@ def unified_daily(subs: DataFrame) -> DataFrame:
         "gross_add_ind",
         "churn_ind",
         "cancelled_subs_ind",
-        F.when(F.datediff(F.col("report_date"), prev_day) == 1, F.coalesce(prev_cancel, F.lit(0)))
-        .otherwise(0)
-        .alias("prev_cancelled"),
+        "prev_cancelled",
     )
 
 
+def unified_daily(subs: DataFrame) -> DataFrame:
+    """Subscription rows with labels and whether the day before was cancelled."""
+    # Exact repeats are removed inside the subscription's own partition: the
+    # window below needs rows clustered by subscription anyway, so one shuffle
+    # on the subscription id serves both (a subscription holds at most a few
+    # rows per day, so no partition grows hot).
+    rows = labelled_days(subs.repartition("subscription_id").distinct())
+    w = Window.partitionBy("subscription_id").orderBy("report_date")
+    prev_day = F.lag("report_date").over(w)
+    prev_cancel = F.lag("cancelled_subs_ind").over(w)
+    previous = F.when(F.datediff("report_date", prev_day) == 1, F.coalesce(prev_cancel, F.lit(0)))
+    return rows.withColumn("prev_cancelled", previous.otherwise(0))
+
+
 def write_unified_daily(spark: SparkSession, base: str, out_path: str) -> None:
     """Write the unified fact partitioned by report date."""
     unified_subscription_daily(spark, base).write.mode("overwrite").partitionBy(
@@ -421,6 +421,62 @@ def user_acquisition_cohort(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def cohort_retention(subs: DataFrame, viewing: DataFrame) -> DataFrame:
+    """Users of each acquisition cohort still subscribed, and still watching, at the
+    end of every later month.
+
+    One pass over each table leaves a row per user with the months at whose end the
+    user was active, and those with viewing; every cohort and month is counted from
+    these rows, so months in which nobody is left stay with 0."""
+    month = month_end(F.col("report_date"))
+    at_end = (F.col("closing_active_ind") == 1) & (F.col("report_date") == month)
+    users = (
+        subs.groupBy("user_id")
+        .agg(
+            F.min(F.when(F.col("new_acquisition_ind") == 1, month)).alias("cohort_month_end"),
+            F.collect_set(F.when(at_end, month)).alias("active"),
+        )
+        .where("cohort_month_end is not null")
+    )
+    watched = (
+        viewing.where("content_minutes > 0")
+        .groupBy("user_id")
+        .agg(F.collect_set(month_end(F.col("date"))).alias("watched"))
+    )
+    # The last month that has ended by the latest report date.
+    latest = subs.agg(F.max(F.last_day(F.add_months(F.date_add("report_date", 1), -1)))).scalar()
+    first = F.trunc("cohort_month_end", "month")
+    months = F.when(F.col("cohort_month_end") <= latest, F.sequence(first, latest, F.expr("interval 1 month")))
+    retained = F.array_contains("active", F.col("month_end"))
+    watching = retained & F.array_contains("watched", F.col("month_end"))
+    return (
+        users.join(watched, "user_id", "left")
+        .withColumn("month_end", F.explode(months))
+        .withColumn("month_end", F.last_day("month_end"))
+        .groupBy("cohort_month_end", "month_end")
+        .agg(
+            F.count("*").alias("cohort_users"),
+            F.count_if(retained).alias("retained"),
+            F.count_if(watching).alias("watching"),
+        )
+        .select(
+            "cohort_month_end",
+            "month_end",
+            months_crossed(F.col("cohort_month_end"), F.col("month_end")).alias("months_since"),
+            "cohort_users",
+            "retained",
+            "watching",
+            (F.col("retained") / F.col("cohort_users")).alias("retention"),
+        )
+    )
+
+
+def cohort_retention_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Retention table of acquisition cohorts by month."""
+    t = Tables(spark, base)
+    return cohort_retention(t.subscription_days, t.viewing_days)
+
+
 def subscription_interval_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Per subscription: observed first and last day and the gap since the
     user's previous subscription ended."""

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from subscope.functions.dates import BUSINESS_ZONE, as_date, local_date
 from subscope.plans.signups import (
     LATENESS_SECONDS,
-    admit_new,
+    earliest,
     external,
     hourly_counts,
+    new_or_earlier,
     signup_rows,
     with_lateness,
 )
@@ -54,7 +55,10 @@ def run_hourly_signup_ingest(
     """Admit new contacts into ``<job>/contacts`` and append a snapshot row
     ``(run_ts, distinct external contacts joined on the run's New York date)``
     to ``<job>/snapshots`` after each micro-batch; a run that finds no new
-    file writes a zero snapshot row.  Returns the number of micro-batches."""
+    file writes a zero snapshot row.  Returns the number of micro-batches.
+
+    A stored contact that turns out to have signed up earlier is stored again with
+    that time; :func:`contact_sink` reads the earliest."""
     contacts = f"{job}/contacts"
     snapshots = f"{job}/snapshots"
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
@@ -64,9 +68,8 @@ def run_hourly_signup_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink = read_batches(spark, contacts, before=batch_id)
-        admitted = admit_new(signup_rows(batch), sink)
-        write_batch(admitted, contacts, batch_id)
-        stored = read_batches(spark, contacts)
+        write_batch(new_or_earlier(signup_rows(batch), sink), contacts, batch_id)
+        stored = earliest(read_batches(spark, contacts))
         today = stored.where(F.col("joined_date") == local_date(ts_col, BUSINESS_ZONE))
         snap = external(today).agg(F.countDistinct("email").alias("contacts")).select(
             ts_col.alias("run_ts"), "contacts"
@@ -83,8 +86,8 @@ def run_hourly_signup_ingest(
 
 
 def contact_sink(spark: SparkSession, job: str) -> DataFrame:
-    """The contact sink of an ingest job: one row per admitted e-mail."""
-    return read_batches(spark, f"{job}/contacts").select("email", "first_seen", "joined_date")
+    """The contact sink of an ingest job: one row per e-mail at its first sign-up."""
+    return earliest(read_batches(spark, f"{job}/contacts"))
 
 
 # ---------------------------------------------------------------------------

@@ -67,6 +67,18 @@ def test_ingest_admits_each_contact_once(spark, sf001, feed_parts):
     assert sorted(r.email for r in sink.collect()) == sorted(r.email for r in everything.collect())
 
 
+def test_ingest_gives_the_same_sink_in_any_order(spark, sf001, feed_parts):
+    """An earlier sign-up that is read later moves its contact's first time back."""
+    files, landing, job = feed_parts
+    feed = read_table(spark, sf001, "signup_feed")
+    want = sorted(map(tuple, signups.first_seen(signups.signup_rows(feed)).collect()))
+    for name, order in (("forward", files), ("backward", files[::-1])):
+        for upto in (1, 3):
+            stage(order, f"{landing}-{name}", upto)
+            stream.run_hourly_signup_ingest(spark, f"{landing}-{name}", f"{job}-{name}", "signup_feed-*.parquet")
+        assert sorted(map(tuple, stream.contact_sink(spark, f"{job}-{name}").collect())) == want
+
+
 def test_hourly_counts_survive_restart(spark, sf001, feed_parts):
     files, landing, job = feed_parts
     glob = "signup_feed-*.parquet"
