@@ -1,10 +1,14 @@
-"""Viewers that series have in common."""
+"""Audiences of series: viewers in common, and how many of them stay subscribed."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscope.functions.dates import as_date
+from subscope.plans.experiment import active_on
 from subscope.session import store
 from subscope.sources.tables import Tables
 
@@ -81,3 +85,46 @@ def audience_overlap(content: DataFrame, piece: int = PIECE) -> DataFrame:
 def series_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Which series share their audience, over all viewing."""
     return audience_overlap(Tables(spark, base).content_viewing)
+
+
+def retention_lift(subs: DataFrame, content: DataFrame, month: str | dt.date) -> DataFrame:
+    """Retention of each series' viewers of a month over what their activity promises.
+
+    Viewers who are subscribed at the end of ``month`` are retained if they still are a
+    month later.  The expected retention is that of all viewers with as many active
+    days, averaged over the series' viewers."""
+    first = as_date(month).replace(day=1)
+    after = (first + dt.timedelta(31)).replace(day=1)
+    last, later = after - dt.timedelta(1), (after + dt.timedelta(31)).replace(day=1) - dt.timedelta(1)
+    watched = (
+        content.where(F.col("date").between(first, last) & (F.col("total_total_minutes") > 0))
+        .select("user_id", "date", "series_name")
+        .distinct()
+    )
+    retained = active_on(subs, later).withColumn("retained", F.lit(1))
+    users = store(
+        watched.groupBy("user_id")
+        .agg(F.count_distinct("date").alias("active_days"))
+        .join(active_on(subs, last), "user_id")
+        .join(retained, "user_id", "left")
+        .fillna(0, ["retained"])
+    )
+    usual = users.groupBy("active_days").agg(F.avg("retained").alias("usual"))
+    viewers = watched.where("series_name <> ''").select("user_id", F.col("series_name").alias("series")).distinct()
+    return (
+        viewers.join(users.join(usual, "active_days"), "user_id")
+        .groupBy("series")
+        .agg(
+            F.count("*").alias("viewers"),
+            F.sum("retained").alias("retained"),
+            F.avg("retained").alias("retention"),
+            F.avg("usual").alias("expected"),
+        )
+        .withColumn("lift", F.try_divide("retention", "expected"))
+    )
+
+
+def series_retention_lift(spark: SparkSession, base: str, month: str = "2021-05-01") -> DataFrame:
+    """Which series keep subscribers, against equally active ones."""
+    t = Tables(spark, base)
+    return retention_lift(t.subscription_days, t.content_viewing, month)

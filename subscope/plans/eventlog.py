@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscope.functions.dates import (
@@ -453,3 +453,77 @@ def error_surge(events: DataFrame, now: dt.datetime | str) -> DataFrame:
 def error_surge_daily(spark: SparkSession, base: str, now: dt.datetime | str = "2021-05-02T08:30:00") -> DataFrame:
     """Yesterday's app errors against the four weeks before."""
     return error_surge(Tables(spark, base).app_events, now)
+
+
+#: Label of playbacks without a click before them.
+NO_CLICK = "no click"
+
+
+def last_click(playbacks: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each playback with the ``place`` and ``clicked`` id of the user's latest click at
+    most a day before it, null if there is none.
+
+    Both tables have uuid, user_id and event_ts.  Users are split into days, and clicks
+    also count for the day after theirs, so a user's whole history never meets in one
+    task."""
+    day = F.floor(F.unix_seconds("event_ts") / 86400)
+    both = playbacks.select(
+        "uuid", "user_id", "event_ts", day.alias("day"), F.lit(1).alias("kind"), F.lit(None).alias("click")
+    ).unionAll(
+        clicks.select(
+            "uuid",
+            "user_id",
+            "event_ts",
+            F.explode(F.array(day, day + 1)),
+            F.lit(0),
+            F.struct(F.col("uuid").alias("clicked"), "place", F.col("event_ts").alias("at")),
+        )
+    )
+    so_far = Window.partitionBy("user_id", "day").orderBy("event_ts", "kind", "uuid")
+    recent = F.col("event_ts") <= F.col("last.at") + F.expr("interval 24 hours")
+    return (
+        both.withColumn("last", F.last("click", ignorenulls=True).over(so_far))
+        .where("kind = 1")
+        .select("uuid", "user_id", *(F.when(recent, F.col(f"last.{c}")).alias(c) for c in ("clicked", "place")))
+    )
+
+
+def playback_places(events: DataFrame) -> DataFrame:
+    """Clicks per place of the app, and the playbacks and users they led to."""
+    levels = F.split(F.lower("payload.location"), r"[|/]")
+    known = (
+        events.withColumn("event_ts", event_time(F.col("timestamp")))
+        .where("event_ts is not null and session.userId is not null")
+        .select(
+            "uuid",
+            "event_ts",
+            "type",
+            "subType",
+            F.col("session.userId").alias("user_id"),
+            F.array_join(F.slice(levels, 1, 2), "|").alias("place"),
+        )
+        .dropDuplicates(["uuid"])
+    )
+    clicks = known.where("type = 'interaction' and subType = 'click'")
+    credited = last_click(known.where("type = 'playback'"), clicks)
+    places = credited.withColumn("unclicked", F.col("clicked").isNull())
+    # One row per user and place before users are counted.
+    earned = (
+        places.groupBy("unclicked", "place", "user_id")
+        .agg(F.count("*").alias("playbacks"))
+        .groupBy("unclicked", "place")
+        .agg(F.sum("playbacks").alias("playbacks"), F.count("*").alias("users"))
+    )
+    made = clicks.groupBy("place").agg(F.count("*").alias("clicks"))
+    return (
+        made.select(F.lit(False).alias("unclicked"), "place", "clicks", F.lit(0).alias("playbacks"), F.lit(0).alias("users"))
+        .unionByName(earned.withColumn("clicks", F.lit(0)))
+        .groupBy("unclicked", "place")
+        .agg(*(F.sum(c).cast("long").alias(c) for c in ("clicks", "playbacks", "users")))
+        .select(F.when(F.col("unclicked"), NO_CLICK).otherwise(F.col("place")).alias("place"), "clicks", "playbacks", "users")
+    )
+
+
+def playback_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Which places in the app lead to viewing."""
+    return playback_places(Tables(spark, base).app_events)

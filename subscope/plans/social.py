@@ -261,3 +261,39 @@ def social_post_metrics(spark: SparkSession, base: str) -> DataFrame:
     )
     latest = latest_per_key(rows, ["post_id"], ["loaded_at", "response_id"])
     return latest.drop("response_id")
+
+
+def label_list(responses: DataFrame) -> DataFrame:
+    """What each campaign label covers: responses, profiles and days of its metric and
+    fans responses, and posts.  A body that does not parse counts as a response only."""
+    matrices, _ = parse_matrix(responses.where(F.col("endpoint").isin("aggregated-metrics", "fans")))
+    days = F.transform(F.get("_b.header", F.lit(1))["rows"], lambda day: day.try_cast("date"))
+    axes = matrices.select(
+        "label_id",
+        F.transform(F.get("_b.header", F.lit(0))["rows"], lambda p: F.from_json(p, PROFILE)).alias("profiles"),
+        F.array_min(days).alias("first"),
+        F.array_max(days).alias("last"),
+    )
+    spans = axes.groupBy("label_id").agg(F.min("first").alias("first_day"), F.max("last").alias("last_day"))
+    profiles = axes.select("label_id", F.explode("profiles").alias("item"))
+    body = F.from_json("body", POSTS_BODY)
+    posts = responses.where("endpoint = 'posts'").select("label_id", F.explode(body["data"]["posts"]["id"]).alias("item"))
+
+    def distinct_items(rows: DataFrame, name: str) -> DataFrame:
+        known = rows.where("item is not null").distinct()
+        return known.groupBy("label_id").agg(F.count("*").alias(name))
+
+    return (
+        responses.groupBy("label_id")
+        .agg(F.count("*").alias("responses"))
+        .join(distinct_items(profiles, "profiles"), "label_id", "left")
+        .join(distinct_items(posts, "posts"), "label_id", "left")
+        .join(spans, "label_id", "left")
+        .fillna(0, ["profiles", "posts"])
+        .select("label_id", "responses", "profiles", "posts", "first_day", "last_day")
+    )
+
+
+def social_label_list(spark: SparkSession, base: str) -> DataFrame:
+    """Campaign labels in the landed responses with what each covers."""
+    return label_list(Tables(spark, base).social_responses)

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.functions.dates import BUSINESS_ZONE, as_date, local_date
+from subscope.functions.dates import BUSINESS_ZONE, as_date, local_date, parse_utc
+from subscope.functions.text import norm_email
 from subscope.plans.signups import (
     LATENESS_SECONDS,
+    TIME_FORMAT,
     earliest,
     external,
     hourly_counts,
@@ -90,6 +92,62 @@ def contact_sink(spark: SparkSession, job: str) -> DataFrame:
     return earliest(read_batches(spark, f"{job}/contacts"))
 
 
+# ---------------------------------------------------------------------------
+# Consent: the latest sign-up or unsubscribe of each contact
+# ---------------------------------------------------------------------------
+
+
+def run_contact_consent(
+    spark: SparkSession,
+    folder: str,
+    job: str,
+    glob: str | None = None,
+    max_files: int | None = None,
+) -> None:
+    """Keep each contact's latest sign-up or unsubscribe in the state store.
+
+    Every micro-batch writes the contacts it touched to ``<job>/consent`` and those
+    whose status changed, or is new, to ``<job>/changes``.  An older event in a later
+    file changes nothing; in the same second an unsubscribe wins."""
+    event = F.lower(F.trim("event"))
+    events = _feed(spark, folder, glob, max_files).select(
+        norm_email(F.col("email")).alias("email"),
+        parse_utc(F.col("timestamp"), TIME_FORMAT).alias("last_event_at"),
+        F.when(event == "signup", "subscribed").when(event == "unsubscribe", "unsubscribed").alias("status"),
+    )
+    # 'unsubscribed' is the greater of the two.
+    latest = (
+        events.where("email is not null and last_event_at is not null and status is not null")
+        .groupBy("email")
+        .agg(F.max(F.struct("last_event_at", "status")).alias("last"))
+        .select("email", "last.*")
+    )
+    consent = f"{job}/consent"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, consent, batch_id)
+        touched = spark.read.parquet(f"{consent}/batch_id={batch_id}")
+        known = read_batches(spark, consent, before=batch_id)
+        before = latest_per_key(known, ["email"]).select("email", F.col("status").alias("before"))
+        changed = touched.join(before, "email", "left").where("before is null or before <> status")
+        write_batch(changed.select("email", "before", "status", "last_event_at"), f"{job}/changes", batch_id)
+
+    query = (
+        latest.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{job}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def consent_table(spark: SparkSession, job: str) -> DataFrame:
+    """Who may be mailed after all files read so far."""
+    stored = latest_per_key(read_batches(spark, f"{job}/consent"), ["email"])
+    return stored.select("email", "status", "last_event_at")
+
+
 # ---------------------------------------------------------------------------
 # Hourly counts by event time with a one-hour lateness allowance
 # ---------------------------------------------------------------------------
@@ -285,6 +343,15 @@ def hourly_signup_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return contact_sink(spark, job)
 
 
+def contact_consent_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contact's latest sign-up or unsubscribe over every file in ``folder``."""
+    from subscope.session import scratch_path
+
+    job = scratch_path(spark, "contact-consent")
+    run_contact_consent(spark, folder, job)
+    return consent_table(spark, job)
+
+
 def signup_hourly_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly sign-up counts by event time kept by the streaming job."""
     from subscope.session import scratch_path
