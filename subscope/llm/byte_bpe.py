@@ -24,7 +24,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from subscope.llm.characters import categories
+from subscope.llm.characters import code_points
 from subscope.llm.scratch import documents
 
 #: Symbols of characters.  BLANK is U+0020, SPACE other white space.  An apostrophe
@@ -41,15 +41,26 @@ ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 #: A lone surrogate parts texts: no valid text holds one.
 PART = "\ud800"
 #: Characters scanned at once, columns of the scan, and pieces remembered per task.
-BATCH, WIDTH, REMEMBERED = 2_000_000, 64, 500_000
+BATCH, WIDTH, REMEMBERED = 2_000_000, 64, 100_000
+
+
+def matching(pattern: str) -> np.ndarray:
+    """Code points that the tokenizer library matches with ``pattern``.
+
+    Its Unicode tables may be newer than Python's.  It only encodes what matches, here
+    into single bytes."""
+    single = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    return code_points(bytes(matcher.encode_ordinary(every)).decode())
 
 
 @lru_cache(maxsize=1)
 def symbols() -> np.ndarray:
     """The symbol of every code point."""
     table = np.full(0x110000, OTHER, np.uint8)
-    table[categories() == ord("L")] = LETTER
-    table[categories() == ord("N")] = NUMBER
+    table[matching(r"\p{L}+")] = LETTER
+    table[matching(r"\p{N}+")] = NUMBER
     table[WHITE] = SPACE
     table[0x20] = BLANK
     table[ord(PART)] = END

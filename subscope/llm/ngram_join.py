@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from subscope.llm.blocks import blocks, links
 from subscope.llm.components import connected_components
 from subscope.llm.scratch import Scratch, documents
-from subscope.llm.shingles import MinHash, set_digest, shingle_set, word_hashes
+from subscope.llm.shingles import MinHash, set_digest, shingle_set, text_slices, word_hashes
 
 #: Chance that two linked texts share no blocking key.
 MISSED = 1e-7
@@ -59,10 +59,10 @@ def ngram_components(
             )
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             found = [shingle_set(word_hashes(text), width) for text in batch["text"]]
             same = np.array([set_digest(s) for s in found], np.int64) == batch["node"].to_numpy()
-            batch["shingles"] = [s.tobytes() for s in found]
+            batch = batch.drop(columns="text").assign(shingles=[s.tobytes() for s in found])
             yield batch.loc[same, ["node", "block", "piece", "pieces", "shingles"]]
 
     docs = docs.select("doc_id", "text")
@@ -120,10 +120,11 @@ def _one_of_equal_rows(docs: DataFrame, scratch: Scratch) -> DataFrame:
         .select(F.xxhash64("doc_id", "key").alias("repeated"))
     )
     key = F.xxhash64(kept.doc_id, F.xxhash64(kept.text))
-    marked = kept.join(repeated, key == repeated.repeated, "left")
-    once = marked.where("repeated is null").select(*(kept[c] for c in kept.columns))
-    more = marked.where("repeated is not null").dropDuplicates(["repeated"])
-    return once.union(more.select(*(kept[c] for c in kept.columns)))
+    # The columns of ``docs`` travel as one, so their names clash with none of these.
+    row = F.struct(*(kept[c] for c in kept.columns)).alias("row")
+    marked = kept.join(repeated, key == repeated.repeated, "left").select(row, repeated.repeated.alias("mark"))
+    once = marked.where("mark is null")
+    return once.union(marked.where("mark is not null").dropDuplicates(["mark"])).select("row.*")
 
 
 def _with_components(described: DataFrame, linked: DataFrame) -> DataFrame:

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
 #: Shingles that take part in one vectorised MinHash step: its table fits a CPU cache.
 STEP = 512
+#: Characters of text that are turned into shingles before the results are passed on.
+SLICE = 4_000_000
+
+
+def text_slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Consecutive parts of a batch with about SLICE characters in column ``text``."""
+    at = batch["text"].str.len().fillna(0).cumsum() // SLICE
+    for _, part in batch.groupby(at.to_numpy(), sort=False):
+        yield part
 
 
 def word_hashes(text: str | None) -> np.ndarray:

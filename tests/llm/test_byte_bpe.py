@@ -49,3 +49,12 @@ def test_documents_with_odd_rows(spark, other):
         want.append((i, len(ids), sha(" ".join(map(str, ids)).encode()), sha((t or "").encode())))
     assert digests == sorted(want, key=str)
     assert token_digests(docs(spark, []), ranks_file()).count() == 0
+
+
+def test_every_character_has_the_library_s_class(other):
+    """A contraction and a blank tell letters, numbers, white space and the rest apart."""
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    bpe = ByteBpe(ranks_file())
+    for at in range(0, len(every), 20_000):
+        text = "".join(f" {c}a1!" for c in every[at : at + 20_000])
+        assert next(iter(bpe.encode([text])))[0] == other.encode_ordinary(text)

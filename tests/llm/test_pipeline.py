@@ -10,6 +10,11 @@ from subscope.llm.scratch import Scratch
 from tests.llm.helpers import docs, prose
 
 
+#: Names that the stages use for columns of their own.
+TAKEN = """block component component_id count doc id first found holder item item_id key kept keys kind later leaked least
+mark n_shingles n_words node of piece pieces repeated row shingles span spans start end text_key window words""".split()
+
+
 def test_stages_take_effect(spark, scratch):
     text = {i: " ".join(prose(i, 90)) for i in range(6)}
     leak = " ".join(prose(70, 30))
@@ -17,7 +22,7 @@ def test_stages_take_effect(spark, scratch):
         (10, text[0]), (11, text[1] + " end"), (None, text[2]), (3, text[3]), (12, "short"), (13, None), (14, ""),
         (15, " ".join(prose(15, 80)) + " " + leak), (16, " ".join(prose(16, 80)) + " mail a.b@c.org"),
     ]
-    frame = docs(spark, rows).withColumn("text_key", F.lit("own")).withColumn("key", F.lit(1))
+    frame = docs(spark, rows).withColumns({name: F.lit("own") for name in TAKEN})
     frame.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(0, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     kept = frame
