@@ -26,6 +26,8 @@ BLOCKS, BLOCK_BITS, RADIUS = 5, 12, 14
 LANES, LANE_BITS = sum(1 << bit for bit in (0, 15, 30, 45)), 15
 #: Rows of benchmark shingles that are broadcast at once.
 ANCHORS = 1_000_000
+#: Places of a text that are looked up together with the shingles around them.
+STRETCH = 1024
 
 
 def shingle_hashes(docs: DataFrame, *keep: str) -> DataFrame:
@@ -117,16 +119,18 @@ def find_items(
     )
     parts = -(-anchors.count() // ANCHORS) or 1
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    places = shingle_hashes(texts, "text_key").select("text_key", F.posexplode_outer("shingles").alias("place", "shingle"))
+    places = _places(shingle_hashes(texts, "text_key"), anchors.agg(F.max("size")).scalar())
+    # Each window is cut where its anchor is found, so the texts themselves stay in place.
+    first = F.greatest(F.lit(0), F.col("place") - F.col("offset"))
+    window = F.slice("stretch", first - F.col("begin") + 1, F.col("size"))
     hits = None
     for part in range(parts):  # usually one; a large benchmark is broadcast piece by piece
         piece = F.broadcast(anchors.where(F.pmod("shingle", F.lit(parts)) == part))
-        found = places.join(piece, "shingle").select(
-            "text_key", F.greatest(F.lit(0), F.col("place") - F.col("offset")).alias("first"), "size"
-        )
+        found = places.join(piece, "shingle").select("text_key", first.alias("first"), "size", window.alias("window"))
         hits = found if hits is None else hits.union(found)
-    hits = scratch.keep(hits.distinct())
-    windows = scratch.keep(_cut(texts, hits))
+    windows = scratch.keep(
+        hits.dropDuplicates(["text_key", "first", "size"]).withColumn("print", fingerprint(F.col("window")))
+    )
     masks = F.array(*(F.struct(F.lit(b).alias("block"), F.lit(m).alias("mask")) for b, m in block_masks()))
     index = known.select("item_id", "print", "shingles", F.explode(masks).alias("m")).select(
         "item_id",
@@ -162,26 +166,23 @@ def find_items(
     )
 
 
-def _cut(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """The windows that ``hits(text_key, first, size)`` name, with fingerprints.
+def _places(texts: DataFrame, longest: Column) -> DataFrame:
+    """``(text_key, place, shingle, stretch, begin)`` for every place of the texts.
 
-    Copies of a text are cut once.
-    """
-    wanted = hits.groupBy("text_key").agg(F.collect_list(F.struct("first", "size")).alias("wanted"))
-    of_texts = texts.join(wanted, "text_key").dropDuplicates(["text_key"])
-    cut = F.transform(
-        "wanted",
-        lambda one: F.struct(
-            one["first"].alias("first"),
-            one["size"].alias("size"),
-            F.slice("shingles", one["first"] + 1, one["size"]).alias("window"),
-        ),
+    ``stretch`` holds the shingles from place ``begin`` on, with all that a window of
+    ``longest`` shingles around the place can cover.  It is bounded, as it goes along
+    with every place."""
+    context = F.coalesce(longest, F.lit(0))
+    start = F.explode_outer(F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(STRETCH)))
+    begin = F.greatest(F.lit(0), F.col("start") - context)
+    length = F.col("start") - begin + STRETCH + context
+    stretches = texts.select("text_key", "shingles", start.alias("start")).select(
+        "text_key", "start", begin.alias("begin"), F.slice("shingles", begin + 1, length).alias("stretch")
     )
-    return (
-        shingle_hashes(of_texts, "text_key", "wanted")
-        .select("text_key", F.explode_outer(cut).alias("one"))
-        .select("text_key", "one.*")
-        .withColumn("print", fingerprint(F.col("window")))
+    places = stretches.select("*", F.posexplode_outer("stretch").alias("at", "shingle"))
+    place = F.col("begin") + F.col("at")
+    return places.withColumn("place", place).where(
+        (F.col("place") >= F.col("start")) & (F.col("place") < F.col("start") + STRETCH)
     )
 
 
