@@ -1,8 +1,14 @@
 """Repeated paragraphs across documents, by MinHash banding.
 
-Paragraphs are lines.  Those with equal shingle sets are copies; the others meet
-where a MinHash band collides, and exact Jaccard similarity decides.  Connected
-paragraphs are one passage: its first occurrence stays, the rest are removals.
+One pass over the texts cuts two kinds of paragraphs.  Lines meet where a MinHash
+band collides, and exact Jaccard similarity decides.  Short paragraphs of ten words
+start where the words themselves say so, across line breaks, so that a passage
+copied into the middle of other text gives the same ones again.  They have six
+five-word shingles at most: two that differ share 5 of 7, less than 0.8, so only
+equal ones are similar and they need no bands.
+
+Connected paragraphs are one passage: its first occurrence stays, the rest are
+removals.  Neighbouring short paragraphs are joined into stretches.
 """
 
 from __future__ import annotations
@@ -11,17 +17,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscope.llm.blocks import blocks, links
+from subscope.llm.characters import code_points
 from subscope.llm.components import connected_components
-from subscope.llm.repeated_runs import repeated_runs
 from subscope.llm.scratch import Scratch, documents
-from subscope.llm.shingles import MinHash, set_digest, shingle_set, word_hashes
+from subscope.llm.shingles import MinHash, set_digest, shingle_set, shingles, text_slices, word_hashes
 
-#: Chance that two similar paragraphs share no band.
+#: Chance that two similar lines share no band.
 MISSED = 1e-3
+#: Words of a short paragraph.
+SHORT = 10
+#: Neighbouring places of which at least one starts a short paragraph: a repeated
+#: passage of SHORT + NEAR - 1 words always holds one.
+NEAR = 15
+
+PARAGRAPHS = "doc_id long, body long, paragraph int, start int, end int, word int, node long, keys array<long>"
+
+
+def sliding(extreme: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """Minimum or maximum of every ``size`` neighbours."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = extreme(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def least_of_neighbours(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Places whose hash is the least of some ``size`` neighbours."""
+    size = min(size, len(hashes))
+    edge = np.zeros(size - 1, hashes.dtype)
+    least = np.concatenate([edge, sliding(np.minimum, hashes, size), edge])
+    return np.flatnonzero(sliding(np.maximum, least, size) == hashes)
 
 
 def jaccard_links(
@@ -45,37 +76,79 @@ def jaccard_links(
             yield i, int(j)
 
 
-def repeated_paragraphs(
-    docs: DataFrame, scratch: Scratch, min_words: int = 20, width: int = 5, percent: int = 80
+def cut(docs: DataFrame, min_words: int = 20, width: int = 5, percent: int = 80) -> DataFrame:
+    """Lines and short paragraphs of ``docs(doc_id, text)``.
+
+    ``node`` names the shingles, ``body`` the text, and ``keys`` holds the MinHash
+    bands of a line; it is null for a short paragraph.  Texts and lines under
+    ``min_words`` words give none, null and empty texts included.
+    """
+    hashing = MinHash.for_recall(percent / 100, 2, MISSED)
+    names = [field.split()[0] for field in PARAGRAPHS.split(", ")]
+
+    def paragraphs(doc_id: int | None, body: int, text: str) -> Iterator[pd.DataFrame]:
+        hashes = word_hashes(text)
+        if len(hashes) < min_words:
+            return
+        points = code_points(text)
+        inside = np.concatenate([[False], (points != 32) & ((points < 9) | (points > 13)), [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        start, end, breaks = edges[::2], edges[1::2], np.flatnonzero(points == 10)
+        line = np.searchsorted(breaks, start)
+
+        def frame(*columns) -> pd.DataFrame:
+            rows = pd.DataFrame(dict(zip(names[2:], columns)))
+            rows.insert(0, "body", body)
+            rows.insert(0, "doc_id", pd.array([doc_id], "Int64").repeat(len(rows)))
+            return rows
+
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        last = np.append(first[1:], len(line))
+        first, last = first[last - first >= min_words], last[last - first >= min_words]
+        if len(first):
+            sets = [shingle_set(hashes[a:b], width) for a, b in zip(first, last)]
+            number = line[first]
+            yield frame(
+                number,
+                np.append(0, breaks + 1)[number],
+                np.append(breaks, len(points))[number],
+                first,
+                [set_digest(own) for own in sets],
+                [hashing.keys(own) for own in sets],
+            )
+        whole = shingles(hashes, SHORT)
+        word = least_of_neighbours(whole, NEAR)
+        yield frame(line[word], start[word], end[word + SHORT - 1], word, whole[word].view(np.int64), None)
+
+    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in frames:
+            for part in text_slices(batch):
+                rows = zip(part["doc_id"].astype("Int64"), part["body"], part["text"].fillna(""))
+                found = [cuts for row in rows for cuts in paragraphs(*row)]
+                if found:
+                    yield pd.concat(found, ignore_index=True)
+
+    return _with_body(docs).mapInPandas(describe, PARAGRAPHS)
+
+
+def _with_body(docs: DataFrame) -> DataFrame:
+    """The texts with a hash that tells those without a doc_id apart."""
+    return docs.select("doc_id", F.xxhash64("text").alias("body"), "text")
+
+
+def repeated_lines(
+    docs: DataFrame, cuts: DataFrame, scratch: Scratch, width: int = 5, percent: int = 80
 ) -> DataFrame:
-    """Paragraphs of ``docs(doc_id, text)`` that occur more than once.
+    """Lines of ``docs(doc_id, text)`` that occur more than once; ``cuts`` is their ``cut``.
 
     Returns ``(doc_id, paragraph, start, end, passage_doc, passage_paragraph,
     n_copies, removed)``: the line's number and its code points (end exclusive),
     where the passage occurs first, how often it occurs, and whether this is a
     later occurrence.  Order is by doc_id, then line; a null doc_id comes last.
 
-    Lines under ``min_words`` words are never reported, so short common phrases
-    stay.  Null and empty texts have no lines.  Repeated rows are copies of each
-    other; of rows that agree in doc_id and line, one stays.  Other columns are
-    ignored.
+    Repeated rows are copies of each other; of rows that agree in doc_id and line,
+    one stays.  Other columns are ignored.
     """
-    hashing = MinHash.for_recall(percent / 100, 2, MISSED)
-
-    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"].fillna("")):
-                start = 0
-                for number, line in enumerate(text.split("\n")):
-                    hashes = word_hashes(line)
-                    if len(hashes) >= min_words:
-                        own = shingle_set(hashes, width)
-                        rows.append((doc_id, number, start, start + len(line), set_digest(own), hashing.keys(own)))
-                    start += len(line) + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "end", "node", "keys"]).astype(
-                {"doc_id": "Int64"}
-            )
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["node", "block", "piece", "pieces", "shingles"]
@@ -88,23 +161,18 @@ def repeated_paragraphs(
                         rows.append((*(one[name] for name in names[:4]), own.tobytes()))
             yield pd.DataFrame(rows, columns=names)
 
-    docs = docs.select("doc_id", "text")
-    found = scratch.keep(
-        docs.mapInPandas(
-            describe, "doc_id long, paragraph int, start int, end int, node long, keys array<long>"
-        )
-    )
+    found = cuts.where("keys is not null")
     distinct = found.groupBy("node").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("at"), F.first("keys").alias("keys")
+        F.min(F.struct("doc_id", "body", "start", "end")).alias("at"), F.first("keys").alias("keys")
     )
     members = scratch.keep(blocks(distinct.select("node", F.explode("keys").alias("key")), scratch))
     wanted = (
         members.join(distinct.select("node", "at.*"), "node")
-        .groupBy(F.col("doc_id").alias("of"))
+        .groupBy(F.col("doc_id").alias("of"), F.col("body").alias("of_body"))
         .agg(F.collect_list(F.struct("node", "block", "piece", "pieces", "start", "end")).alias("wanted"))
     )
     texts = (
-        wanted.join(docs, F.col("of").eqNullSafe(F.col("doc_id")))
+        wanted.join(_with_body(docs), F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("of_body") == F.col("body")))
         .select("text", "wanted")
         .where("text is not null")
         .mapInPandas(sets, "node long, block long, piece long, pieces long, shingles binary")
@@ -138,12 +206,65 @@ def repeated_paragraphs(
     )
 
 
-def document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Text that repeats across or within the documents.
+def repeated_stretches(cuts: DataFrame) -> DataFrame:
+    """Stretches of text made of short paragraphs that occur more than once.
+
+    ``cuts`` comes from ``cut``; the columns are those of ``repeated_lines``.  A
+    stretch names the line where it starts, the document and line where its first
+    words occur first, and how often its most frequent paragraph occurs.  Repeats
+    inside one text count too; one that overlaps its first occurrence belongs to it.
+    Of a passage's edges, fewer than NEAR words each may stay outside.  Repeated rows
+    give the same stretches as one of them.
+    """
+    found = cuts.where("keys is null").drop("keys")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "word", "body", "paragraph")
+    repeated = found.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("body") == F.col("first.body"))
+    in_text = Window.partitionBy("doc_id", "body").orderBy("word")
+    before = F.lag(F.struct("word", "removed", "passage_doc")).over(in_text)
+    follows = (
+        (F.col("word") - before["word"] <= NEAR)
+        & (F.col("removed") == before["removed"])
+        & F.col("passage_doc").eqNullSafe(before["passage_doc"])
+    )
+    return (
+        found.join(repeated, "node")
+        .select(
+            "doc_id",
+            "body",
+            "word",
+            "paragraph",
+            "start",
+            "end",
+            F.col("first.doc_id").alias("passage_doc"),
+            F.col("first.paragraph").alias("passage_paragraph"),
+            F.col("copies").alias("n_copies"),
+            (~(same_text & (F.col("word") - F.col("first.word") < SHORT))).alias("removed"),
+        )
+        .withColumn("opens", F.when(follows, 0).otherwise(1))
+        .withColumn("stretch", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "body", "stretch", "removed", "passage_doc")
+        .agg(
+            F.min("paragraph").alias("paragraph"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min_by("passage_paragraph", "word").alias("passage_paragraph"),
+            F.max("n_copies").alias("n_copies"),
+        )
+        .select("doc_id", "paragraph", "start", "end", "passage_doc", "passage_paragraph", "n_copies", "removed")
+    )
 
-    Rows are near copies of whole lines, and stretches of repeated words wherever
-    they stand (see ``repeated_runs``).  The two can overlap: what goes is the union
-    of the spans marked ``removed``.
+
+def repeated_paragraphs(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Text of ``docs(doc_id, text)`` that repeats across or within the documents.
+
+    Rows are near copies of whole lines and stretches of repeated words wherever they
+    stand.  The two can overlap: what goes is the union of the spans marked ``removed``.
     """
-    docs, scratch = documents(spark, folder), Scratch(spark, "paragraph-dedup")
-    return repeated_paragraphs(docs, scratch).unionByName(repeated_runs(docs, scratch))
+    cuts = scratch.keep(cut(docs))
+    return repeated_lines(docs, cuts, scratch).unionByName(repeated_stretches(cuts))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated passages of the whole ``documents`` table."""
+    return repeated_paragraphs(documents(spark, folder), Scratch(spark, "paragraph-dedup"))

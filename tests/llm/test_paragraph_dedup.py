@@ -3,7 +3,7 @@
 import pytest
 
 from subscope.llm import blocks
-from subscope.llm.paragraph_dedup import repeated_paragraphs
+from subscope.llm.paragraph_dedup import cut, repeated_lines, repeated_paragraphs
 from subscope.llm.scratch import Scratch
 from tests.llm.helpers import docs, prose
 from tests.llm.test_ngram_join import edited
@@ -39,7 +39,8 @@ def test_passages_equal_all_pairs(spark, monkeypatch, piece):
     rows += [(30 + i, edited(other, i, i % 4) + "\r\n\n" + " ".join(prose(200 + i, 25))) for i in range(12)]
     rows += [(60, None), (61, ""), (62, "\n\n"), (63, " ".join(prose(5, 20_000))), (None, " ".join(passage))]
     rows += [(64, "Ünïcode 😀 " + " ".join(other)), (64, "Ünïcode 😀 " + " ".join(other))]
-    found = repeated_paragraphs(docs(spark, rows), Scratch(spark, "test")).collect()
+    table = docs(spark, rows)
+    found = repeated_lines(table, cut(table), Scratch(spark, "test")).collect()
     got = [(r.doc_id, r.paragraph, r.passage_doc, r.passage_paragraph, r.n_copies, r.removed) for r in found]
     assert sorted(got, key=str) == brute(rows)
     texts = dict(rows)

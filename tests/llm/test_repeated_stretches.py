@@ -1,10 +1,8 @@
-"""Repeated word sequences against a count of every sequence."""
+"""Stretches of repeated words against a count of every sequence."""
 
 from collections import defaultdict
 
-from subscope.llm.paragraph_dedup import document_passages
-from subscope.llm.repeated_runs import repeated_runs
-from subscope.llm.scratch import Scratch
+from subscope.llm.paragraph_dedup import NEAR, SHORT, cut, document_passages, repeated_stretches
 from tests.llm.helpers import docs, prose
 
 
@@ -39,15 +37,20 @@ def sample():
     return rows
 
 
-def test_every_repeated_sequence_is_covered(spark):
+def test_stretches_lie_in_repeats_and_miss_only_edges(spark):
     rows = sample()
-    found = repeated_runs(docs(spark, [*rows, (26, None)]), Scratch(spark, "test")).collect()
+    found = repeated_stretches(cut(docs(spark, [*rows, (26, None)]))).collect()
     spans = [{(r.doc_id, c) for c in range(r.start, r.end)} for r in found]
-    repeats, later = covered(rows)
-    assert set().union(*spans) == repeats
-    assert set().union(*(s for s, r in zip(spans, found) if r.removed)) == later
-    inner = [r for r in found if r.doc_id == 10]
-    assert [(r.paragraph, r.passage_doc, r.passage_paragraph, r.n_copies, r.removed) for r in inner] == [(0, 0, 0, 8, True)]
+    repeats, _ = covered(rows, SHORT)
+    assert set().union(*spans) <= repeats
+    removed = set().union(*(s for s, r in zip(spans, found) if r.removed))
+    assert removed <= covered(rows, SHORT)[1]
+    texts = dict(rows)
+    whole = covered(rows, SHORT + NEAR - 1)[1]
+    for doc_id in {d for d, _ in whole}:
+        left = [c for d, c in whole - removed if d == doc_id]
+        words = "".join(texts[doc_id][c] for c in sorted(left)).split()
+        assert len(words) < 2 * NEAR and len(left) < len([c for d, c in whole if d == doc_id])
 
 
 def test_passage_inside_longer_lines(spark, tmp_path):
@@ -57,7 +60,7 @@ def test_passage_inside_longer_lines(spark, tmp_path):
 
 
 def test_repeated_rows_and_null_ids(spark):
-    text = " ".join(prose(5, 30))
-    found = repeated_runs(docs(spark, [(1, text), (1, text), (None, "x " + text)]), Scratch(spark, "test")).collect()
-    assert sorted((str(r.doc_id), r.start, r.n_copies, r.removed) for r in found) == [("1", 0, 3, False), ("None", 2, 3, True)]
-    assert repeated_runs(docs(spark, []), Scratch(spark, "test")).count() == 0
+    text = " ".join(prose(5, 40))
+    found = repeated_stretches(cut(docs(spark, [(1, text), (1, text), (None, "x " + text), (None, None)]))).collect()
+    assert sorted((str(r.doc_id), r.n_copies, r.removed) for r in found) == [("1", 3, False), ("None", 3, True)]
+    assert repeated_stretches(cut(docs(spark, []))).count() == 0
