@@ -55,7 +55,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """The licences that come with the library: ``(licence, text)``."""
     folder = Path(__file__).parent / "licences"
     rows = [line.split(": ", 1) for line in (folder / "notices.txt").read_text().splitlines()]
-    rows += [[path.stem, path.read_text()] for path in sorted(folder.glob("*.txt")) if path.stem != "notices"]
+    rows += [[path.stem, path.read_text(encoding="utf-8")] for path in sorted(folder.glob("*.txt")) if path.stem != "notices"]
     return spark.createDataFrame([tuple(row) for row in rows], "licence string, text string")
 
 

@@ -114,9 +114,9 @@ def personal_data(
 
     Returns ``(doc_id, text_key, email, ip, card, phone, id)``, one row per row of
     ``docs``: arrays of spans (start, end, value) in code points, end exclusive.
-    ``id`` holds identifiers found by context: a pattern counts once it has
-    ``least`` different identifiers and the score ``confidence`` after ``rounds``
-    rounds.  They never overlap the other spans.  text_key is ``xxhash64(text)``.
+    ``id`` holds every key, wherever it stands, and identifiers found by context: a
+    pattern counts once it has ``least`` different identifiers and the score
+    ``confidence`` after ``rounds`` rounds.  They never overlap the other spans.  text_key is ``xxhash64(text)``.
 
     A null or empty text has no spans.  Repeated rows have equal results, and copies
     of an identifier count once, so copied texts cannot make a pattern sure.  Other
@@ -150,10 +150,11 @@ def personal_data(
         .agg(F.bool_or(F.col("known") | F.col("value").rlike(KEY)).alias("seed"))
     )
     sure = _sure_patterns(edges, scratch, least, confidence, rounds)
+    unknown, place = spans.where("not known"), ["text_key", "start", "end", "value"]
     discovered = (
-        spans.where("not known")
-        .join(sure, "pattern")
-        .select("text_key", "start", "end", "value")
+        unknown.join(sure, "pattern")
+        .select(*place)
+        .union(unknown.where(F.col("value").rlike(KEY)).select(*place))
         .distinct()
         .groupBy("text_key")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end", "value"))).alias("more"))

@@ -25,3 +25,18 @@ def test_whole_texts_and_notices(spark):
     )
     assert scan_licences(docs(spark, []), known).count() == 0
     assert scan_licences(docs(spark, rows), known.limit(0)).count() == 0
+
+
+def test_every_full_licence_is_found_inside_a_comment(spark):
+    known = known_licences(spark)
+    full = [row for row in known.collect() if "\n" in row.text]
+
+    def rewrapped(text):
+        for paragraph in text.split("\n\n"):
+            owned = any(sign in paragraph.lower() for sign in ("copyright", "(c)", "reserved"))
+            yield paragraph if owned else textwrap.fill(paragraph, 50)
+
+    comments = ["\r\n".join(f" * {line.upper()}" for line in "\n\n".join(rewrapped(r.text)).split("\n")) for r in full]
+    found = scan_licences(docs(spark, list(enumerate(comments))), known).where("line is null").collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(i, r.licence) for i, r in enumerate(full)}
+    assert {"Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-3-Clause"} <= {r.licence for r in full}

@@ -73,3 +73,12 @@ def test_context_finds_identifiers_and_redaction_removes_them(spark):
     assert texts.count((20, 'é 😀 api token = "[ID]" mail [EMAIL]')) == 2
     assert {(21, made[13][1]), (22, None), (23, ""), (None, "call [PHONE] now")} <= set(texts)
     assert personal_data(docs(spark, []), Scratch(spark, "test")).count() == 0
+
+
+def test_lone_key_is_found_and_redacted(spark):
+    """A made-up key at the start of a text and one in a context of its own."""
+    key = "9f86d081884c7d659a2feaa0c55ad015"
+    table = docs(spark, [(1, f"{key} opens this text"), (2, f"an odd place {key}"), (3, "no key here")])
+    found = personal_data(table, Scratch(spark, "test"))
+    assert {r.doc_id: [s.value for s in r.id] for r in found.collect()} == {1: [key], 2: [key], 3: []}
+    assert all(key not in r.text for r in redact(table, found).collect())
