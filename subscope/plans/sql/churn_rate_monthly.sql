@@ -7,26 +7,15 @@ WITH lab AS (
   FROM subscription_days
 ),
 opening AS (
-  SELECT last_day(report_date + 1) AS month_end, provider, plan, count(DISTINCT user_id) AS opening_subs
-  FROM lab WHERE closing_active_ind = 1 AND report_date = last_day(report_date)
-  GROUP BY 1, 2, 3
-),
-churned AS (
-  SELECT last_day(report_date) AS month_end, provider, plan, count(DISTINCT user_id) AS churned_subs
-  FROM lab WHERE churn_ind = 1
-  GROUP BY 1, 2, 3
-),
-joined AS (
-  SELECT coalesce(o.month_end, c.month_end) AS month_end,
-    coalesce(o.provider, c.provider) AS provider,
-    coalesce(o.plan, c.plan) AS plan,
-    coalesce(o.opening_subs, 0) AS opening_subs,
-    coalesce(c.churned_subs, 0) AS churned_subs
-  FROM opening o FULL JOIN churned c
-    ON o.month_end = c.month_end AND o.provider IS NOT DISTINCT FROM c.provider
-   AND o.plan IS NOT DISTINCT FROM c.plan
+  SELECT DISTINCT last_day(report_date + 1) AS month_end, provider, plan, user_id
+  FROM lab WHERE closing_active_ind = 1 AND report_date = last_day(report_date) AND user_id IS NOT NULL
+)
+SELECT month_end, provider, plan, count(*) AS opening_subs,
+  count(*) FILTER (WHERE churned) AS churned_subs,
+  count(*) FILTER (WHERE churned) / count(*) AS churn_rate
+FROM (
+  SELECT *, (month_end, user_id) IN (SELECT (last_day(report_date), user_id) FROM lab WHERE churn_ind = 1) AS churned
+  FROM opening
 )
-SELECT month_end, provider, plan, opening_subs, churned_subs,
-  CASE WHEN opening_subs > 0 THEN churned_subs / opening_subs END AS churn_rate
-FROM joined
 WHERE month_end <= (SELECT max(last_day(report_date)) FROM subscription_days)
+GROUP BY 1, 2, 3

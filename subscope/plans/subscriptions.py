@@ -15,8 +15,6 @@ Distinct counts with TOTAL rows
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -299,52 +297,35 @@ def roll_to_pay_conversion(spark: SparkSession, base: str) -> DataFrame:
 def churn_rate(subs: DataFrame) -> DataFrame:
     """Monthly churn per provider and plan.
 
-    ``opening_subs`` counts distinct users closing active on the last day of
-    the previous month, under the labels of that day's subscription row;
-    ``churned_subs`` counts distinct users with a churn flag during the month.
-    Both sides are reduced to one row per (month, provider, plan, user) with
-    map-side partial aggregation before counting, so a user with many rows
-    never reaches one task whole.  The tables of counts are tiny (months x
-    providers x plans) and are joined on null-safe keys; months after the last
-    report month are left out."""
+    ``opening_subs`` counts distinct users closing active on the last day of the
+    previous month, under the labels of that day's subscription row;
+    ``churned_subs`` counts those of them with a churn flag during the month.  Users
+    who join and leave within a month are in neither, so the rate never passes 1.
+    Months after the last report month are left out."""
     rows = labelled_days(subs)
-    keys = ["month_end", "provider", "plan"]
+    last_month = subs.agg(F.max(month_end(F.col("report_date")))).scalar()
+    next_month = month_end(F.date_add(F.col("report_date"), 1))
     opening = (
         rows.where(
             (F.col("closing_active_ind") == 1)
             & (F.col("report_date") == month_end(F.col("report_date")))
+            & (next_month <= last_month)
+            & F.col("user_id").isNotNull()
         )
-        .select(
-            month_end(F.date_add(F.col("report_date"), 1)).alias("month_end"),
-            "provider",
-            "plan",
-            "user_id",
-        )
+        .select(next_month.alias("month_end"), "provider", "plan", "user_id")
         .distinct()
-        .groupBy(*keys)
-        .agg(F.count("user_id").alias("opening_subs"))
     )
     churned = (
-        rows.where(F.col("churn_ind") == 1)
-        .select(month_end(F.col("report_date")).alias("month_end"), "provider", "plan", "user_id")
+        subs.where(F.col("churn_ind") == 1)
+        .select(month_end(F.col("report_date")).alias("month_end"), "user_id")
         .distinct()
-        .groupBy(*keys)
-        .agg(F.count("user_id").alias("churned_subs"))
+        .withColumn("left", F.lit(1))
     )
-    last_month = subs.agg(F.max(month_end(F.col("report_date")))).scalar()
-    o, c = opening.alias("o"), churned.alias("c")
-    cond = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys])
-    opening_subs = F.coalesce(F.col("o.opening_subs"), F.lit(0)).cast("long")
-    churned_subs = F.coalesce(F.col("c.churned_subs"), F.lit(0)).cast("long")
     return (
-        o.join(c, cond, "full")
-        .select(
-            *[F.coalesce(F.col(f"o.{k}"), F.col(f"c.{k}")).alias(k) for k in keys],
-            opening_subs.alias("opening_subs"),
-            churned_subs.alias("churned_subs"),
-            F.when(opening_subs > 0, churned_subs / opening_subs).alias("churn_rate"),
-        )
-        .where(F.col("month_end") <= last_month)
+        opening.join(churned, ["month_end", "user_id"], "left")
+        .groupBy("month_end", "provider", "plan")
+        .agg(F.count("*").alias("opening_subs"), F.count("left").alias("churned_subs"))
+        .withColumn("churn_rate", F.col("churned_subs") / F.col("opening_subs"))
     )
 
 

@@ -206,7 +206,7 @@ def test_social_posts_match_parsed_json(spark):
 def test_churn_rate_edge_cases(spark):
     d = lambda m, day: dt.date(2021, m, day)
     # Made-up subscription days: a repeated row, a null user, a null source,
-    # an in-app row without payment provider (null provider label), and a
+    # a user who left without opening the month, and a
     # mid-month active day that opens nothing.
     cols = "user_id string, report_date date, closing_active_ind int, churn_ind int, source string, subs_campaign_id string, subs_payment_provider string, subs_paid_ind int, subs_product string"
     rows = [
@@ -224,8 +224,7 @@ def test_churn_rate_edge_cases(spark):
     assert got == {
         (d(2, 28), "WEB", "Limited Ads", 2, 1, 0.5),
         (d(2, 28), "Null", "Commercial Free", 1, 0, 0.0),
-        (d(2, 28), None, "Other", 0, 1, None),
-    }
+    }  # u4 left without opening the month and is in neither count
 
 
 def test_interval_gaps_match_lag_window(spark, sf001):
