@@ -30,8 +30,8 @@ def blocks(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     """
     first = (
         keyed.groupBy("key")
-        .agg(F.min("node").alias("first"), F.max("node").alias("last"))
-        .where("first < last")
+        .agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
+        .where("nodes > 1")
     )
     edges = (
         keyed.join(first.select("key", "first"), "key")

@@ -14,6 +14,7 @@ removals.  Neighbouring short paragraphs are joined into stretches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -86,47 +87,48 @@ def cut(docs: DataFrame, min_words: int = 20, width: int = 5, percent: int = 80)
     hashing = MinHash.for_recall(percent / 100, 2, MISSED)
     names = [field.split()[0] for field in PARAGRAPHS.split(", ")]
 
-    def paragraphs(doc_id: int | None, body: int, text: str) -> Iterator[pd.DataFrame]:
+    def paragraphs(text: str) -> Iterator[tuple[np.ndarray, list[np.ndarray | None]]]:
+        """Yield the columns from ``paragraph`` to ``node``, and the keys."""
         hashes = word_hashes(text)
         if len(hashes) < min_words:
             return
         points = code_points(text)
-        inside = np.concatenate([[False], (points != 32) & ((points < 9) | (points > 13)), [False]])
+        inside = np.zeros(len(points) + 2, bool)
+        inside[1:-1] = (points != 32) & (points - np.uint32(9) > 4)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         start, end, breaks = edges[::2], edges[1::2], np.flatnonzero(points == 10)
-        line = np.searchsorted(breaks, start)
-
-        def frame(*columns) -> pd.DataFrame:
-            rows = pd.DataFrame(dict(zip(names[2:], columns)))
-            rows.insert(0, "body", body)
-            rows.insert(0, "doc_id", pd.array([doc_id], "Int64").repeat(len(rows)))
-            return rows
-
-        first = np.flatnonzero(np.diff(line, prepend=-1))
-        last = np.append(first[1:], len(line))
-        first, last = first[last - first >= min_words], last[last - first >= min_words]
-        if len(first):
-            sets = [shingle_set(hashes[a:b], width) for a, b in zip(first, last)]
-            number = line[first]
-            yield frame(
-                number,
-                np.append(0, breaks + 1)[number],
-                np.append(breaks, len(points))[number],
-                first,
-                [set_digest(own) for own in sets],
+        # Word at which each line starts; lines without words start where the next one does.
+        opens = np.concatenate([[0], np.searchsorted(start, breaks), [len(start)]])
+        number = np.flatnonzero(opens[1:] - opens[:-1] >= min_words)
+        if len(number):
+            first = opens[number]
+            sets = [shingle_set(hashes[a:b], width) for a, b in zip(first, opens[number + 1])]
+            bounds = np.concatenate([[-1], breaks, [len(points)]])
+            nodes = [set_digest(own) for own in sets]
+            yield (
+                np.array([number, bounds[number] + 1, bounds[number + 1], first, nodes]),
                 [hashing.keys(own) for own in sets],
             )
         whole = shingles(hashes, SHORT)
         word = least_of_neighbours(whole, NEAR)
-        yield frame(line[word], start[word], end[word + SHORT - 1], word, whole[word].view(np.int64), None)
+        line = np.searchsorted(breaks, start[word])
+        yield (
+            np.array([line, start[word], end[word + SHORT - 1], word, whole[word].view(np.int64)]),
+            [None] * len(word),
+        )
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in frames:
             for part in text_slices(batch):
-                rows = zip(part["doc_id"].astype("Int64"), part["body"], part["text"].fillna(""))
-                found = [cuts for row in rows for cuts in paragraphs(*row)]
+                texts = enumerate(part["text"].fillna(""))
+                found = [(row, *cuts) for row, text in texts for cuts in paragraphs(text)]
                 if found:
-                    yield pd.concat(found, ignore_index=True)
+                    # One frame for many texts: making a frame costs more than cutting a text.
+                    rows, columns, keys = zip(*found)
+                    of = np.repeat(rows, [len(own) for own in keys])
+                    held = [part["doc_id"].astype("Int64").array[of], part["body"].to_numpy()[of]]
+                    held += [*np.concatenate(columns, axis=1), pd.Series(chain.from_iterable(keys), dtype=object)]
+                    yield pd.DataFrame(dict(zip(names, held)))
 
     return _with_body(docs).mapInPandas(describe, PARAGRAPHS)
 

@@ -2,6 +2,9 @@
 
 from collections import defaultdict
 
+import pandas as pd
+
+from subscope.llm import paragraph_dedup
 from subscope.llm.paragraph_dedup import NEAR, SHORT, cut, document_passages, repeated_stretches
 from tests.llm.helpers import docs, prose
 
@@ -64,3 +67,26 @@ def test_repeated_rows_and_null_ids(spark):
     found = repeated_stretches(cut(docs(spark, [(1, text), (1, text), (None, "x " + text), (None, None)]))).collect()
     assert sorted((str(r.doc_id), r.n_copies, r.removed) for r in found) == [("1", 3, False), ("None", 3, True)]
     assert repeated_stretches(cut(docs(spark, []))).count() == 0
+
+
+def test_many_texts_are_cut_into_one_frame(monkeypatch):
+    """Frames are costly to make, so their number must not grow with the number of texts."""
+
+    class Plan:
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, describe, schema):
+            return describe
+
+    monkeypatch.setattr(paragraph_dedup, "_with_body", Plan().select)
+    describe = paragraph_dedup.cut(Plan())
+    texts = [" ".join(f"w{i}x{k}" for k in range(25)) for i in range(200)]
+    batch = pd.DataFrame({"doc_id": range(200), "body": range(200), "text": texts})
+    made = []
+    plain = pd.DataFrame.__init__
+    monkeypatch.setattr(pd.DataFrame, "__init__", lambda self, *a, **k: (made.append(1), plain(self, *a, **k))[1])
+    found = list(describe(iter([batch])))
+    assert len(found) == 1 and len(made) < 10
+    assert set(found[0]["doc_id"]) == set(range(200))
+    assert found[0]["keys"].notna().sum() == 200
