@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from collections import defaultdict
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from subscope.plans.history import merge_history_load, read_history
 from subscope.plans.households import households
-from subscope.plans.recommendations import next_series
+from subscope.plans.recommendations import best_offers, next_series
 from subscope.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -97,3 +98,36 @@ def test_offers_stay_within_groups_of_viewers(spark):
     within = [r.series.startswith(r.user_id.rstrip("0123456789")) for r in found if r.user_id != "new"]
     assert sum(within) >= 0.9 * len(within)
     assert [r.rank for r in found if r.user_id == "new"] == list(range(1, 11))
+
+
+def test_offers_are_the_same_in_any_groups(spark):
+    """Scores of 30 made-up viewers, in many small groups and in one, against plain sums."""
+    score = {(a, b): (a * b * 7) % 5 for a in range(1, 24) for b in range(1, 24)} | {(a, a): -1000 for a in range(1, 24)}
+    watched = {f"u{i}": sorted({(i * k) % 23 + 1 for k in range(i % 7)}) for i in range(30)} | {"all": list(range(1, 24))}
+    viewers = spark.createDataFrame(list(watched.items()), "user_id string, watched array<int>")
+    speaks_for = spark.createDataFrame([(*k, v) for k, v in score.items()], "series int, place long, score long")
+    expected = set()
+    for user, own in watched.items():
+        sums = sorted((-sum(score[a, b] for a in own), b) for b in range(1, 24) if b not in own)
+        expected |= {(user, rank, b, -total) for rank, (total, b) in enumerate(sums[:5], 1)}
+    for some, cells in ((2, 100), (100, 10_000)):
+        found = best_offers(viewers, speaks_for, 23, 5, some, cells).select("user_id", "rank", "place", "score")
+        assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_offers_store_little_per_watched_series(spark):
+    """Stored tables must not hold a row for each user and series."""
+    content = spark.range(400 * 50).selectExpr(
+        "concat('user-', id div 50) as user_id",
+        "concat('series ', id % 50) as series_name",
+        "date'2021-05-01' as date",
+        "5.0D as total_total_minutes",
+    )
+
+    def stored():
+        files = glob.glob(spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/**/part-*", recursive=True)
+        return sum(map(os.path.getsize, files))
+
+    before = stored()
+    next_series(content, "2021-05-31")
+    assert stored() - before < 400 * 50 * 10
